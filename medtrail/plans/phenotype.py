@@ -53,7 +53,8 @@ def _in(col: str, values, strict: bool) -> str:
     return f"trim({col}) IN {_sql_strict_list(values)}" if strict else f"{col} IN {_sql_list(values)}"
 
 
-def _flags_sql(strict: bool) -> str:
+def phenotype_flags_sql(strict: bool) -> str:
+    """CTEs ending in ``flags`` (per-patient rule flags) and ``pheno`` (patient_id, phenotype)."""
     control = ("f.glucose_test AND NOT f.abnormal_lab AND NOT f.related_dx" if strict
                else "f.normal_glucose AND NOT f.related_dx")
     return f"""
@@ -142,11 +143,11 @@ COHORT_INTERSECT_SQL = f"""WITH {_MEDS}
 SELECT DISTINCT patient_id FROM meds WHERE medicine IN {_sql_list(T2DM.type1_drugs)}
 INTERSECT
 SELECT patient_id FROM meds WHERE medicine IN {_sql_list(T2DM.type2_drugs)}"""
-T2DM_PHENOTYPE_SQL = f"WITH {_flags_sql(False)} SELECT patient_id, phenotype FROM pheno"
-PHENOTYPE_LABELS_STRICT_SQL = f"WITH {_flags_sql(True)} SELECT patient_id, phenotype FROM pheno"
-PHENOTYPE_CASES_SQL = f"WITH {_flags_sql(False)} SELECT patient_id, branch FROM flags WHERE is_case"
-PHENOTYPE_CONTROLS_SQL = f"WITH {_flags_sql(False)} SELECT patient_id FROM flags WHERE is_control"
-PHENOTYPE_COUNTS_SQL = (f"WITH {_flags_sql(False)} SELECT phenotype, CAST(count(*) AS BIGINT) AS patients "
+T2DM_PHENOTYPE_SQL = f"WITH {phenotype_flags_sql(False)} SELECT patient_id, phenotype FROM pheno"
+PHENOTYPE_LABELS_STRICT_SQL = f"WITH {phenotype_flags_sql(True)} SELECT patient_id, phenotype FROM pheno"
+PHENOTYPE_CASES_SQL = f"WITH {phenotype_flags_sql(False)} SELECT patient_id, branch FROM flags WHERE is_case"
+PHENOTYPE_CONTROLS_SQL = f"WITH {phenotype_flags_sql(False)} SELECT patient_id FROM flags WHERE is_control"
+PHENOTYPE_COUNTS_SQL = (f"WITH {phenotype_flags_sql(False)} SELECT phenotype, CAST(count(*) AS BIGINT) AS patients "
                         "FROM pheno GROUP BY phenotype")
 
 

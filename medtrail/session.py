@@ -7,6 +7,7 @@ without that setting gets a fresh private folder of its own.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -71,3 +72,18 @@ def checkpointed(df: DataFrame) -> DataFrame:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One Parquet table ``name`` from a folder of tables."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def python_workers_import(spark: SparkSession) -> None:
+    """Let Python workers import this package for pandas functions defined in it.
+
+    On a local session the workers start from the same machine, so adding the
+    package's parent folder to their ``PYTHONPATH`` is enough. On a cluster
+    the package is installed on the executors (or shipped with
+    ``--py-files``); the extra path is then simply unused.
+    """
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = spark.sparkContext.environment
+    parts = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in parts:
+        env["PYTHONPATH"] = os.pathsep.join(parts + [root])

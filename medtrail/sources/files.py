@@ -25,6 +25,8 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
             .option("dateFormat", DATE_FORMAT)
             .option("multiLine", False)
             .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .csv(path))
 
 

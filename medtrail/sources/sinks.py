@@ -50,7 +50,8 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = Tru
     """Store a table as delimited text, optionally in global order."""
     out = df.orderBy(*order_by) if order_by else df
     (out.write.mode("errorifexists")
-     .option("sep", sep).option("header", header).option("dateFormat", "yyyy-MM-dd")
+     .option("sep", sep).option("header", header).option("dateFormat", "yyyy-MM-dd").option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 
