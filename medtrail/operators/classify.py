@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from medtrail.operators.metrics import classification_metrics
 from medtrail.operators.sampling import kfold_assign, shuffle_split_assign
-from medtrail.operators.vectors import sparse_to_vector
+from medtrail.operators.vectors import fit_input, sparse_to_vector
 
 
 def feature_width(*samples: DataFrame) -> int:
@@ -35,11 +35,10 @@ def _vectors(samples: DataFrame, width: int) -> DataFrame:
 def logistic_regression(train: DataFrame, test: DataFrame, c: float = 1.0, width: int | None = None) -> DataFrame:
     """(patient_id, probability, label) for the test rows, L2 with intercept."""
     width = width or feature_width(train, test)
-    tr = _vectors(train, width).cache()
-    n = tr.count()
+    tr, n = fit_input(_vectors(train, width))
     model = LogisticRegression(featuresCol="vector", labelCol="label", regParam=1.0 / (c * max(n, 1)),
                                elasticNetParam=0.0, standardization=False, fitIntercept=True,
-                               maxIter=200, tol=1e-8).fit(tr)
+                               maxIter=100, tol=1e-6).fit(tr)
     out = model.transform(_vectors(test, width)).select(
         "patient_id", vector_to_array("probability")[1].alias("probability"))
     tr.unpersist()
@@ -49,10 +48,9 @@ def logistic_regression(train: DataFrame, test: DataFrame, c: float = 1.0, width
 def linear_svm(train: DataFrame, test: DataFrame, c: float = 1.0, width: int | None = None) -> DataFrame:
     """(patient_id, margin, label) for the test rows; label 1 when the margin is positive."""
     width = width or feature_width(train, test)
-    tr = _vectors(train, width).cache()
-    n = tr.count()
+    tr, n = fit_input(_vectors(train, width))
     model = LinearSVC(featuresCol="vector", labelCol="label", regParam=1.0 / (c * max(n, 1)),
-                      standardization=False, fitIntercept=True, maxIter=200, tol=1e-8).fit(tr)
+                      standardization=False, fitIntercept=True, maxIter=100, tol=1e-6).fit(tr)
     out = model.transform(_vectors(test, width)).select(
         "patient_id", vector_to_array("rawPrediction")[1].alias("margin"))
     tr.unpersist()
@@ -62,8 +60,10 @@ def linear_svm(train: DataFrame, test: DataFrame, c: float = 1.0, width: int | N
 def decision_tree(train: DataFrame, test: DataFrame, max_depth: int = 3, width: int | None = None) -> DataFrame:
     """(patient_id, label) for the test rows from a Gini tree of depth at most ``max_depth``."""
     width = width or feature_width(train, test)
+    tr, _ = fit_input(_vectors(train, width))
     model = DecisionTreeClassifier(featuresCol="vector", labelCol="label", impurity="gini",
-                                   maxDepth=max_depth, seed=0).fit(_vectors(train, width))
+                                   maxDepth=max_depth, seed=0).fit(tr)
+    tr.unpersist()
     return model.transform(_vectors(test, width)).select(
         "patient_id", F.col("prediction").cast("int").alias("label"))
 

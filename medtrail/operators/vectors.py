@@ -9,6 +9,8 @@ on the driver, so feed it vocabularies of at most a few thousand features.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.feature import PCA, StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import VectorUDT
@@ -19,6 +21,23 @@ from pyspark.sql import types as T
 from medtrail.operators.features import build_vocabulary, encode_features, sparse_rows
 
 
+ROWS_PER_FIT_PARTITION = 50_000
+
+
+def fit_input(df: DataFrame, rows: int | None = None) -> tuple[DataFrame, int]:
+    """``df`` cached in about one partition per 50,000 rows, and its row count.
+
+    Iterative estimators run one Spark job per iteration; tasks over a few
+    rows cost more in scheduling than in work, so the partition count follows
+    the data size instead of the upstream shuffle width.
+    """
+    n = df.count() if rows is None else rows
+    parts = max(1, math.ceil(n / ROWS_PER_FIT_PARTITION))
+    current = df.rdd.getNumPartitions()
+    sized = df.coalesce(parts) if parts < current else df.repartition(parts) if parts > current else df
+    return sized.cache(), n
+
+
 def sparse_to_vector(features: Column | str, size: int | Column) -> Column:
     """An ML sparse vector of ``size`` from an array of (feature_id, value) pairs."""
     f = F.col(features) if isinstance(features, str) else features
@@ -60,7 +79,7 @@ def standardize(rows: DataFrame, size: int, features: str = "features") -> DataF
 
     A feature with zero deviation (or a single patient) gives 0.
     """
-    vec = rows.select("patient_id", sparse_to_vector(features, size).alias("v"))
+    vec, _ = fit_input(rows.select("patient_id", sparse_to_vector(features, size).alias("v")))
     model = StandardScaler(withMean=True, withStd=True, inputCol="v", outputCol="zv").fit(vec)
     scaled = model.transform(vec)
     return scaled.select("patient_id", vector_to_array("zv").alias("z"))
@@ -74,6 +93,6 @@ def pca_project(z_rows: DataFrame, k: int = 10, column: str = "z") -> DataFrame:
     """
     width = len(z_rows.select(column).first()[0])
     k = max(1, min(k, width))
-    vec = z_rows.select("patient_id", array_to_vector(column).alias("v"))
+    vec, _ = fit_input(z_rows.select("patient_id", array_to_vector(column).alias("v")))
     model = PCA(k=k, inputCol="v", outputCol="pcv").fit(vec)
     return model.transform(vec).select("patient_id", vector_to_array("pcv").alias("pc"))
