@@ -31,11 +31,16 @@ def fit_input(df: DataFrame, rows: int | None = None) -> tuple[DataFrame, int]:
     rows cost more in scheduling than in work, so the partition count follows
     the data size instead of the upstream shuffle width.
     """
-    n = df.count() if rows is None else rows
+    cached = df.cache()
+    n = cached.count() if rows is None else rows
     parts = max(1, math.ceil(n / ROWS_PER_FIT_PARTITION))
-    current = df.rdd.getNumPartitions()
-    sized = df.coalesce(parts) if parts < current else df.repartition(parts) if parts > current else df
-    return sized.cache(), n
+    current = cached.rdd.getNumPartitions()
+    if parts == current:
+        return cached, n
+    sized = (cached.coalesce(parts) if parts < current else cached.repartition(parts)).cache()
+    sized.count()
+    cached.unpersist()
+    return sized, n
 
 
 def sparse_to_vector(features: Column | str, size: int | Column) -> Column:
