@@ -5,7 +5,10 @@ range-partitioned on the sort key, numbered or summed inside each range, and
 shifted by the totals of all earlier ranges. Those totals form a table with
 one row per range (times the group count), which is what gets broadcast.
 Keys must be unique within a group, so the order is total and positions are
-reproducible.
+reproducible. The range-partitioned rows are materialised once (cached) before
+the local sums and the per-range totals read them, so both see the same range
+of every row; a lost cached partition is rebuilt through the same shuffle,
+hence the same ranges.
 """
 
 from __future__ import annotations
@@ -28,7 +31,8 @@ def running_sums(df: DataFrame, order_by: list[Column], sums: dict[str, Column],
     """
     groups = list(partition_by or [])
     keys = [F.col(g) for g in groups] + list(order_by)
-    staged = _buckets(df.select("*", *[c.alias(f"_s_{n}") for n, c in sums.items()]), keys, buckets)
+    staged = _buckets(df.select("*", *[c.alias(f"_s_{n}") for n, c in sums.items()]), keys, buckets).cache()
+    staged.count()
     w_local = (Window.partitionBy("_bucket", *groups).orderBy(*order_by)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = staged
