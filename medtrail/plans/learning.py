@@ -212,11 +212,18 @@ def score_new_patients(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.schema("patient_id bigint, label int").option("header", True).csv(base + "/predictions")
 
 
-def holdout_accuracy(spark: SparkSession, data_dir: str, test: float = 0.2, seed: int = SEED) -> float:
-    """Accuracy of the new-patient recipe on a seeded patient hold-out of the labelled set."""
+def holdout_accuracy(spark: SparkSession, data_dir: str, test: float = 0.2, seed: int = SEED) -> DataFrame:
+    """Accuracy of the new-patient recipe on a seeded patient hold-out of the labelled tables.
+
+    Training patients give the mixed samples, the model and the feature maxima;
+    held-out patients are windowed, aggregated, encoded and scaled with those
+    maxima exactly as new patients are, then predicted. One row: test_rows,
+    accuracy and the hold-out's majority-class share, the bar the recipe must
+    clear.
+    """
     events, mortality, feature_map = tables(spark, data_dir, "patient_events", "mortality", "feature_map")
     labels = cohorts.patient_labels(events, mortality)
-    held = sampling.train_test_split(labels, test, seed)
+    held = sampling.train_test_split(labels, test, seed).cache()
     train_ids = held.filter("split = 'train'").select("patient_id")
     test_ids = held.filter("split = 'test'").select("patient_id", "label")
     train_events = events.join(train_ids, "patient_id", "left_semi")
@@ -229,4 +236,8 @@ def holdout_accuracy(spark: SparkSession, data_dir: str, test: float = 0.2, seed
                    F.coalesce("features", F.array().cast(rows.schema["features"].dataType)).alias("features")))
     pred = classify.logistic_regression(built["samples"], new)
     pairs = pred.select("patient_id", F.col("label").alias("prediction")).join(test_ids, "patient_id")
-    return metrics.classification_metrics(pairs).first()["accuracy"]
+    m = metrics.classification_metrics(pairs).first()
+    n = m["tp"] + m["fp"] + m["fn"] + m["tn"]
+    majority = max(m["tp"] + m["fn"], m["tn"] + m["fp"]) / n if n else None
+    return spark.createDataFrame([(int(n), m["accuracy"], majority)],
+                                 "test_rows bigint, accuracy double, majority_share double")

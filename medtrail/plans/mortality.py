@@ -336,12 +336,10 @@ def mortality_count_samples(spark: SparkSession, data_dir: str, out_dir: str | N
     events, mortality = _events(spark, data_dir)
     base = output_dir(spark, out_dir, "mortality_count_samples")
     built = features.count_samples(events, mortality)
-    write_delimited(cohorts.index_dates(events, mortality), base + "/index_dates", header=True,
-                    order_by=["patient_id"])
-    built["vocabulary"].write.mode("errorifexists").parquet(base + "/vocabulary_table")
-    vocabulary = spark.read.parquet(base + "/vocabulary_table")
-    write_delimited(vocabulary.select("feature_id", F.col("feature").alias("event_id")), base + "/vocabulary",
-                    header=True, order_by=["feature_id"])
+    write_delimited(cohorts.index_dates(events, mortality), base + "/index_dates", header=True)
+    write_delimited(built["vocabulary"].select("feature_id", F.col("feature").alias("event_id")),
+                    base + "/vocabulary", header=True, order_by=["feature_id"])
+    vocabulary = read_delimited(spark, base + "/vocabulary", FEATURE_MAP_SCHEMA, header=True)
     normalised = features.encode_features(features.max_normalize(built["counts"]), vocabulary)
     normalised.write.mode("errorifexists").parquet(base + "/normalised")
     rows = features.sparse_rows(spark.read.parquet(base + "/normalised"))
@@ -366,11 +364,11 @@ def mortality_mixed_samples(spark: SparkSession, data_dir: str, out_dir: str | N
     base = output_dir(spark, out_dir, "mortality_mixed_samples")
     built = features.mixed_samples(events, mortality, feature_map)
     write_delimited(cohorts.index_dates(events, mortality).select("patient_id", F.col("index_date").alias("indx_date")),
-                    base + "/index_dates", header=True, order_by=["patient_id"])
+                    base + "/index_dates", header=True)
     write_delimited(built["windowed"].select("patient_id", "event_id", "value"), base + "/windowed_events",
                     header=True)
     write_delimited(built["aggregated"].select("patient_id", "feature_id", F.col("value").alias("feature_value")),
-                    base + "/aggregated_events", header=True, order_by=["patient_id", "feature_id"])
+                    base + "/aggregated_events", header=True)
     built["samples"].write.mode("errorifexists").parquet(base + "/samples")
     stored = spark.read.parquet(base + "/samples")
     write_svmlight(stored, base + "/svmlight", precision)

@@ -163,3 +163,8 @@ def test_nmf_factorize_writes_w(spark, sf001, out_dir):
 def test_no_row_at_a_time_python(spark, sf001, job):
     plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_holdout_accuracy_report(spark, sf001):
+    r = L.holdout_accuracy(spark, sf001).first()
+    assert r.test_rows > 0 and 0 <= r.accuracy <= 1 and 0.5 <= r.majority_share <= 1
