@@ -16,6 +16,18 @@ from medtrail.functions.expressions import CATEGORIES, category_of
 EVENT_COLUMNS = ["patient_id", "event_id", "event_description", "event_date", "value"]
 
 
+def normalize_events(raw: DataFrame) -> DataFrame:
+    """Keep patient, code, date and value; text dates in ``yyyy-MM-dd`` become dates.
+
+    Unreadable dates and values become null; the row is kept.
+    """
+    date = F.col("event_date")
+    if raw.schema["event_date"].dataType.typeName() == "string":
+        date = F.try_to_date(date, "yyyy-MM-dd")
+    return raw.select(F.col("patient_id"), F.col("event_id"), date.alias("event_date"),
+                      F.col("value").try_cast("double").alias("value"))
+
+
 def outcomes(mortality: DataFrame) -> DataFrame:
     """One row per deceased patient: (patient_id, death_date) with the earliest date."""
     return mortality.groupBy("patient_id").agg(F.min("death_date").alias("death_date"))

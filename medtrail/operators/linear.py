@@ -102,6 +102,19 @@ def sgd_logistic(samples: DataFrame, eta: float = 0.01, mu: float = 0.0, epochs:
             .agg((F.sum("weight") / F.lit(float(n_shards))).alias("weight")))
 
 
+def train_ensemble(samples: DataFrame, n_models: int = 5, ratio: float = 0.4, eta: float = 0.01, mu: float = 0.0,
+                   key: str = "patient_id", order_by: list[str] | None = None, seed: int = 8803) -> DataFrame:
+    """One SGD model per bag: (model_id, feature_id, weight).
+
+    Rows enter each of ``n_models`` bags independently with probability
+    ``ratio``; every model trains on its own bag only, all models in the same
+    grouped pass.
+    """
+    from medtrail.operators.sampling import bagging_samples
+    bags = bagging_samples(samples, n_models, ratio, seed, key=key)
+    return sgd_logistic(bags, eta=eta, mu=mu, order_by=order_by, key=key, seed=seed, group_by=["model_id"])
+
+
 def _pairs(samples: DataFrame, key: str) -> DataFrame:
     return samples.select(key, F.explode_outer("features").alias("_p")).select(
         key, F.col("_p.feature_id").alias("feature_id"), F.col("_p.value").alias("value"))

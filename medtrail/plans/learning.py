@@ -80,8 +80,9 @@ def sgd_holdout_roc(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def _bagged(spark: SparkSession, lines: DataFrame, path: str, n_models: int, ratio: float, eta: float,
             mu: float, seed: int) -> DataFrame:
-    bags = sampling.bagging_samples(lines, n_models, ratio, seed, key=LINE_KEY)
-    return _train_store(spark, bags, path, eta, mu, seed, group_by=["model_id"])
+    weights = linear.train_ensemble(lines, n_models, ratio, eta, mu, key=LINE_KEY, order_by=LINE_ORDER, seed=seed)
+    save_models(weights, path)
+    return load_models(spark, path)
 
 
 def train_bagged_ensemble(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_models: int = 5,
@@ -176,8 +177,7 @@ def mortality_ensemble_end_to_end(spark: SparkSession, data_dir: str, out_dir: s
     base = output_dir(spark, out_dir, "mortality_ensemble")
     samples = mortality_count_samples(spark, data_dir, base + "/samples", 0.2, seed)
     split = sampling.train_test_split(samples, 0.2, seed)
-    bags = sampling.bagging_samples(split.filter("split = 'train'"), n_models, ratio, seed)
-    weights = linear.sgd_logistic(bags, eta=eta, mu=mu, seed=seed, group_by=["model_id"])
+    weights = linear.train_ensemble(split.filter("split = 'train'"), n_models, ratio, eta, mu, seed=seed)
     save_models(weights, base + "/models")
     stored = load_models(spark, base + "/models")
     test = split.filter("split = 'test'")

@@ -290,3 +290,11 @@ def test_nmf_rejects_negatives_and_survives_zero_columns(spark):
 def test_argmax_first_wins(spark):
     df = spark.createDataFrame([("a", [1.0, 3.0, 3.0]), ("b", [5.0, 1.0, 5.0])], "patient_id string, row array<double>")
     assert {r.patient_id: r.cluster for r in argmax_clusters(df).collect()} == {"a": 1, "b": 0}
+
+
+def test_normalize_events_parses_text(spark):
+    raw = spark.createDataFrame([("1", "DIAG1", "x", "3397-09-03", "1.5"), ("2", "LAB1", None, "bad", "n/a")],
+                                "patient_id string, event_id string, event_description string, "
+                                "event_date string, value string")
+    got = [(r.event_date, r.value) for r in cohorts.normalize_events(raw).collect()]
+    assert got == [(D(3397, 9, 3), 1.5), (None, None)]
