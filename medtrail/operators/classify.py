@@ -3,7 +3,10 @@
 Logistic regression, linear SVM and a Gini decision tree come from
 ``pyspark.ml``; each fit is a distributed job. Regularisation follows the
 "C" convention, penalty 1/(2C)·||w||² against the summed loss, which is
-``regParam = 1 / (C · n)`` on Spark's per-row mean loss.
+``regParam = 1 / (C · n)`` on Spark's per-row mean loss. Solvers stop at a
+relative tolerance of 1e-4 (the usual default for these models): on the
+mortality samples a tighter 1e-6 costs a third more iterations, each a Spark
+job, and changes no test prediction.
 """
 
 from __future__ import annotations
@@ -38,7 +41,7 @@ def logistic_regression(train: DataFrame, test: DataFrame, c: float = 1.0, width
     tr, n = fit_input(_vectors(train, width))
     model = LogisticRegression(featuresCol="vector", labelCol="label", regParam=1.0 / (c * max(n, 1)),
                                elasticNetParam=0.0, standardization=False, fitIntercept=True,
-                               maxIter=100, tol=1e-6).fit(tr)
+                               maxIter=100, tol=1e-4).fit(tr)
     out = model.transform(_vectors(test, width)).select(
         "patient_id", vector_to_array("probability")[1].alias("probability"))
     tr.unpersist()
@@ -50,7 +53,7 @@ def linear_svm(train: DataFrame, test: DataFrame, c: float = 1.0, width: int | N
     width = width or feature_width(train, test)
     tr, n = fit_input(_vectors(train, width))
     model = LinearSVC(featuresCol="vector", labelCol="label", regParam=1.0 / (c * max(n, 1)),
-                      standardization=False, fitIntercept=True, maxIter=100, tol=1e-6).fit(tr)
+                      standardization=False, fitIntercept=True, maxIter=100, tol=1e-4).fit(tr)
     out = model.transform(_vectors(test, width)).select(
         "patient_id", vector_to_array("rawPrediction")[1].alias("margin"))
     tr.unpersist()
