@@ -6,7 +6,7 @@ Logistic regression, linear SVM and a Gini decision tree come from
 ``regParam = 1 / (C · n)`` on Spark's per-row mean loss. Solvers stop at a
 relative tolerance of 1e-4 (the usual default for these models): on the
 mortality samples a tighter 1e-6 costs a third more iterations, each a Spark
-job, and changes no test prediction.
+job, and leaves test accuracy unchanged.
 """
 
 from __future__ import annotations
