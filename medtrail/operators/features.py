@@ -8,6 +8,7 @@ large share of all rows never lands whole in one task.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -116,9 +117,13 @@ def union_features(**tables: DataFrame) -> DataFrame:
 def count_samples(events: DataFrame, mortality: DataFrame, days: int = 2000) -> dict[str, DataFrame]:
     """Windowed count features → vocabulary → normalised, encoded rows → samples.
 
-    Returns the intermediate tables by name so a job can store each one.
+    Returns the intermediate tables by name so a job can store each one. The
+    counts feed the vocabulary, the maxima and the rows, so they are persisted
+    once (memory and disk): one scan, window join and aggregation of the
+    events instead of one per use. They are per (patient, code), far smaller
+    than the events.
     """
-    counts = count_features(observation_window(events, mortality, days))
+    counts = count_features(observation_window(events, mortality, days)).persist(StorageLevel.MEMORY_AND_DISK)
     vocabulary = build_vocabulary(counts)
     normalised = encode_features(max_normalize(counts), vocabulary)
     samples = labelled_samples(sparse_rows(normalised), patient_labels(events, mortality))
@@ -127,9 +132,12 @@ def count_samples(events: DataFrame, mortality: DataFrame, days: int = 2000) ->
 
 def mixed_samples(events: DataFrame, mortality: DataFrame, feature_map: DataFrame,
                   days: int = 2000, maxima: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Windowed mixed aggregates → supplied ids → normalised rows → samples."""
+    """Windowed mixed aggregates → supplied ids → normalised rows → samples.
+
+    The aggregates feed both the maxima and the rows, so they are persisted once.
+    """
     windowed = observation_window(events, mortality, days)
-    aggregated = encode_features(mixed_features(windowed), feature_map)
+    aggregated = encode_features(mixed_features(windowed), feature_map).persist(StorageLevel.MEMORY_AND_DISK)
     m = feature_maxima(aggregated, "feature_id") if maxima is None else maxima
     normalised = max_normalize(aggregated, m, "feature_id")
     samples = labelled_samples(sparse_rows(normalised), patient_labels(events, mortality))
