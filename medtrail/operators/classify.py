@@ -35,47 +35,61 @@ def _vectors(samples: DataFrame, width: int) -> DataFrame:
                           sparse_to_vector("features", width).alias("vector"))
 
 
+def _fit_lr(tr: DataFrame, n: int, c: float):
+    return LogisticRegression(featuresCol="vector", labelCol="label", regParam=1.0 / (c * max(n, 1)),
+                              elasticNetParam=0.0, standardization=False, fitIntercept=True,
+                              maxIter=100, tol=1e-4).fit(tr)
+
+
+def _fit_svm(tr: DataFrame, n: int, c: float):
+    return LinearSVC(featuresCol="vector", labelCol="label", regParam=1.0 / (c * max(n, 1)),
+                     standardization=False, fitIntercept=True, maxIter=100, tol=1e-4).fit(tr)
+
+
+def _fit_tree(tr: DataFrame, max_depth: int):
+    return DecisionTreeClassifier(featuresCol="vector", labelCol="label", impurity="gini",
+                                  maxDepth=max_depth, seed=0).fit(tr)
+
+
+def _lr_scores(model, te: DataFrame) -> DataFrame:
+    out = model.transform(te).select("patient_id", vector_to_array("probability")[1].alias("probability"))
+    return out.withColumn("label", (F.col("probability") > 0.5).cast("int"))
+
+
+def _svm_scores(model, te: DataFrame) -> DataFrame:
+    out = model.transform(te).select("patient_id", vector_to_array("rawPrediction")[1].alias("margin"))
+    return out.withColumn("label", (F.col("margin") > 0).cast("int"))
+
+
+def _tree_scores(model, te: DataFrame) -> DataFrame:
+    return model.transform(te).select("patient_id", F.col("prediction").cast("int").alias("label"))
+
+
 def logistic_regression(train: DataFrame, test: DataFrame, c: float = 1.0, width: int | None = None) -> DataFrame:
     """(patient_id, probability, label) for the test rows, L2 with intercept."""
     width = width or feature_width(train, test)
     tr, n = fit_input(_vectors(train, width))
-    model = LogisticRegression(featuresCol="vector", labelCol="label", regParam=1.0 / (c * max(n, 1)),
-                               elasticNetParam=0.0, standardization=False, fitIntercept=True,
-                               maxIter=100, tol=1e-4).fit(tr)
-    out = model.transform(_vectors(test, width)).select(
-        "patient_id", vector_to_array("probability")[1].alias("probability"))
+    model = _fit_lr(tr, n, c)
     tr.unpersist()
-    return out.withColumn("label", (F.col("probability") > 0.5).cast("int"))
+    return _lr_scores(model, _vectors(test, width))
 
 
 def linear_svm(train: DataFrame, test: DataFrame, c: float = 1.0, width: int | None = None) -> DataFrame:
     """(patient_id, margin, label) for the test rows; label 1 when the margin is positive."""
     width = width or feature_width(train, test)
     tr, n = fit_input(_vectors(train, width))
-    model = LinearSVC(featuresCol="vector", labelCol="label", regParam=1.0 / (c * max(n, 1)),
-                      standardization=False, fitIntercept=True, maxIter=100, tol=1e-4).fit(tr)
-    out = model.transform(_vectors(test, width)).select(
-        "patient_id", vector_to_array("rawPrediction")[1].alias("margin"))
+    model = _fit_svm(tr, n, c)
     tr.unpersist()
-    return out.withColumn("label", (F.col("margin") > 0).cast("int"))
+    return _svm_scores(model, _vectors(test, width))
 
 
 def decision_tree(train: DataFrame, test: DataFrame, max_depth: int = 3, width: int | None = None) -> DataFrame:
     """(patient_id, label) for the test rows from a Gini tree of depth at most ``max_depth``."""
     width = width or feature_width(train, test)
     tr, _ = fit_input(_vectors(train, width))
-    model = DecisionTreeClassifier(featuresCol="vector", labelCol="label", impurity="gini",
-                                   maxDepth=max_depth, seed=0).fit(tr)
+    model = _fit_tree(tr, max_depth)
     tr.unpersist()
-    return model.transform(_vectors(test, width)).select(
-        "patient_id", F.col("prediction").cast("int").alias("label"))
-
-
-MODELS = {
-    "logistic_regression": lambda tr, te, w: logistic_regression(tr, te, 1.0, w).select("patient_id", "label"),
-    "linear_svm": lambda tr, te, w: linear_svm(tr, te, 1.0, w).select("patient_id", "label"),
-    "decision_tree": lambda tr, te, w: decision_tree(tr, te, 3, w),
-}
+    return _tree_scores(model, _vectors(test, width))
 
 
 def _score_pairs(predicted: DataFrame, test: DataFrame) -> DataFrame:
@@ -83,20 +97,30 @@ def _score_pairs(predicted: DataFrame, test: DataFrame) -> DataFrame:
         test.select("patient_id", "label"), "patient_id")
 
 
-def compare_classifiers(train: DataFrame, test: DataFrame) -> DataFrame:
-    """Five test metrics and the test size for each of the three models."""
+def compare_classifiers(train: DataFrame, test: DataFrame, c: float = 1.0, max_depth: int = 3) -> DataFrame:
+    """Five test metrics and the test size for each of the three models.
+
+    The train and test vectors are built and cached once and shared by the
+    three fits.
+    """
     width = feature_width(train, test)
-    out = None
-    for name, fit in MODELS.items():
-        m = classification_metrics(_score_pairs(fit(train, test, width), test)).select(
-            F.lit(name).alias("model"), "accuracy", "auc", "precision", "recall", "f1",
-            (F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")).alias("test_rows"))
-        row = m.collect()
-        part = train.sparkSession.createDataFrame(
-            row, "model string, accuracy double, auc double, precision double, recall double, f1 double, "
-                 "test_rows bigint")
-        out = part if out is None else out.unionByName(part)
-    return out
+    tr, n = fit_input(_vectors(train, width))
+    te = _vectors(test, width).cache()
+    fitted = {
+        "logistic_regression": _lr_scores(_fit_lr(tr, n, c), te),
+        "linear_svm": _svm_scores(_fit_svm(tr, n, c), te),
+        "decision_tree": _tree_scores(_fit_tree(tr, max_depth), te),
+    }
+    rows = []
+    for name, predicted in fitted.items():
+        m = classification_metrics(_score_pairs(predicted, te)).first()
+        rows.append((name, m["accuracy"], m["auc"], m["precision"], m["recall"], m["f1"],
+                     int(m["tp"] + m["fp"] + m["fn"] + m["tn"])))
+    tr.unpersist()
+    te.unpersist()
+    return train.sparkSession.createDataFrame(
+        rows, "model string, accuracy double, auc double, precision double, recall double, f1 double, "
+              "test_rows bigint")
 
 
 def kfold_cv(samples: DataFrame, k: int = 5, c: float = 1.0, shuffle: bool = False, seed: int = 8803) -> DataFrame:

@@ -298,3 +298,29 @@ def test_normalize_events_parses_text(spark):
                                 "event_date string, value string")
     got = [(r.event_date, r.value) for r in cohorts.normalize_events(raw).collect()]
     assert got == [(D(3397, 9, 3), 1.5), (None, None)]
+
+
+def test_each_bagged_model_is_a_pass_over_its_own_bag(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for pid in range(80):
+        ids = sorted(rng.choice(12, size=rng.integers(1, 5), replace=False).tolist())
+        rows.append((pid, int(rng.integers(0, 2)), [(int(i), float(rng.random())) for i in ids]))
+    s = _samples(spark, rows)
+    from medtrail.operators.sampling import bagging_samples
+    bags = {}
+    for r in bagging_samples(s, 3, 0.5, seed=9).select("model_id", "patient_id").collect():
+        bags.setdefault(r.model_id, set()).add(r.patient_id)
+    got = {}
+    for r in linear.train_ensemble(s, 3, 0.5, eta=0.2, seed=9).collect():
+        got[(r.model_id, r.feature_id)] = r.weight
+    by_id = {pid: (y, f) for pid, y, f in rows}
+    for m, members in bags.items():
+        w = np.zeros(12)
+        for pid in sorted(members):
+            y, feats = by_id[pid]
+            ids = [i for i, _ in feats]
+            x = np.array([v for _, v in feats])
+            w[ids] += 0.2 * (y - 1 / (1 + np.exp(-(w[ids] @ x)))) * x
+        for i in {i for pid in members for i, _ in by_id[pid][1]}:
+            assert got[(m, i)] == pytest.approx(w[i], rel=1e-9, abs=1e-12)
