@@ -3,15 +3,19 @@
 Sparse rows become ``pyspark.ml`` vectors without a Python UDF: each row is
 written as the vector's JSON form and parsed back with a vector-typed
 schema. Dense arrays are built with higher-order functions over a map of the
-row's pairs. Scaling and PCA use ``pyspark.ml``; PCA holds a d x d covariance
-on the driver, so feed it vocabularies of at most a few thousand features.
+row's pairs. Scaling uses ``pyspark.ml``; PCA aggregates a d x d covariance to
+the driver, so feed it vocabularies of at most a few thousand features.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.ml.feature import PCA, StandardScaler
+import numpy as np
+import pandas as pd
+
+from pyspark.ml.feature import StandardScaler
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
@@ -19,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from medtrail.operators.features import build_vocabulary, encode_features, sparse_rows
+from medtrail.session import python_workers_import
 
 
 ROWS_PER_FIT_PARTITION = 50_000
@@ -91,13 +96,32 @@ def standardize(rows: DataFrame, size: int, features: str = "features") -> DataF
 
 
 def pca_project(z_rows: DataFrame, k: int = 10, column: str = "z") -> DataFrame:
-    """(patient_id, pc): projections on the top ``k`` principal components.
-
-    The input is already centred (z-scores), so projecting equals the
-    principal-component scores.
+    """(patient_id, pc): dot products with the top ``k`` principal components.
+
+    The sample covariance is assembled from two JVM aggregations (column
+    deviations from ``Summarizer`` and the Pearson correlation matrix, a
+    single tree aggregate of the d x d Gramian); its eigenvectors come from
+    numpy on the driver, largest eigenvalue first, and the projection runs over
+    Arrow batches with the d x k components in the closure. The input is
+    already centred (z-scores), so the products are the principal-component
+    scores.
     """
     width = len(z_rows.select(column).first()[0])
     k = max(1, min(k, width))
-    vec, _ = fit_input(z_rows.select("patient_id", array_to_vector(column).alias("v")))
-    model = PCA(k=k, inputCol="v", outputCol="pcv").fit(vec)
-    return model.transform(vec).select("patient_id", vector_to_array("pcv").alias("pc"))
+    vec, _ = fit_input(z_rows.select("patient_id", column, array_to_vector(column).alias("v")))
+    std = np.asarray(vec.select(Summarizer.std(F.col("v")).alias("s")).first()["s"].toArray())
+    corr = np.asarray(Correlation.corr(vec, "v").first()[0].toArray())
+    corr = np.where(np.isfinite(corr), corr, 0.0)
+    cov = corr * np.outer(std, std)
+    values, vectors_ = np.linalg.eigh(cov)
+    components = vectors_[:, np.argsort(values)[::-1][:k]]
+
+    def project(batches):
+        for pdf in batches:
+            x = np.vstack([np.asarray(a, dtype=np.float64) for a in pdf[column]]) if len(pdf) else \
+                np.zeros((0, width))
+            yield pd.DataFrame({"patient_id": pdf["patient_id"], "pc": list(x @ components)})
+
+    python_workers_import(vec.sparkSession)
+    key_type = vec.schema["patient_id"].dataType.simpleString()
+    return vec.select("patient_id", column).mapInPandas(project, f"patient_id {key_type}, pc array<double>")
