@@ -61,3 +61,9 @@ def test_sgd_scores_rank_better_than_chance(spark, sf01, out_dir):
     assert test_lines >= MIN_TEST_ROWS
     assert _area(L.sgd_holdout_roc(spark, sf01, out_dir + "/sgd").collect()) > 0.5
     assert _area(L.ensemble_holdout_roc(spark, sf01, out_dir + "/ensemble").collect()) > 0.5
+
+
+def test_end_to_end_ensemble_ranks_better_than_chance(spark, sf01, out_dir):
+    r = L.mortality_ensemble_end_to_end(spark, sf01, out_dir).first()
+    assert r.models == 5 and r.test_rows >= MIN_TEST_ROWS
+    assert r.auc > 0.5
