@@ -45,9 +45,11 @@ def test_classifiers_beat_the_majority_rule(spark, sf01):
         assert r.accuracy > share, (model, r.accuracy, share)
 
 
-def test_kfold_beats_the_majority_rule(spark, sf01):
+def test_validation_schemes_beat_the_majority_rule(spark, sf01):
     _, share = _majority_share(count_samples(spark, sf01))
     assert L.kfold_cross_validation(spark, sf01).first().mean_accuracy > share
+    s = L.shuffle_split_validation(spark, sf01).first()
+    assert s.test_rows >= MIN_TEST_ROWS and s.mean_accuracy > share
 
 
 def test_new_patient_recipe_beats_the_majority_rule(spark, sf01):
