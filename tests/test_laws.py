@@ -168,3 +168,15 @@ def test_no_row_at_a_time_python(spark, sf001, job):
 def test_holdout_accuracy_report(spark, sf001):
     r = L.holdout_accuracy(spark, sf001).first()
     assert r.test_rows > 0 and 0 <= r.accuracy <= 1 and 0.5 <= r.majority_share <= 1
+
+
+def test_decision_tree_labels(spark, sf001):
+    split = L._split_samples(spark, sf001)
+    test = split.filter("split = 'test'").select("patient_id", F.col("label").alias("y"),
+                                                 F.to_json("features").alias("row"))
+    got = L.decision_tree(spark, sf001).join(test, "patient_id")
+    assert got.count() == test.count()
+    assert got.groupBy("row").agg(F.countDistinct("label").alias("k")).filter("k > 1").count() == 0
+    r = got.agg(F.avg((F.col("label") == F.col("y")).cast("double")).alias("acc"),
+                F.avg("y").alias("pos")).first()
+    assert r.acc >= max(r.pos, 1 - r.pos) - 0.02
