@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from medtrail.llm.chat_perspectives import rotate_perspectives
 from medtrail.llm.license_scan import scan_licenses
+from medtrail.llm.near_duplicates import near_duplicate_groups
 from medtrail.session import read_table
 
 
@@ -17,3 +18,8 @@ def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
 def chat_samples(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every dialogue, rendered from the side of each participant."""
     return rotate_perspectives(read_table(spark, sf_dir, "conversations"))
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents, with the one to keep of each."""
+    return near_duplicate_groups(read_table(spark, sf_dir, "documents"))
