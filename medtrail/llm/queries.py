@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from medtrail.llm.chat_perspectives import rotate_perspectives
 from medtrail.llm.license_scan import scan_licenses
 from medtrail.llm.near_duplicates import near_duplicate_groups
+from medtrail.llm.quality_rules import fit_quality_rules, score_quality
+from medtrail.llm.top_k import top_inner_products
+from medtrail.llm.vector_duplicates import vector_groups
 from medtrail.session import read_table
 
 
@@ -23,3 +27,27 @@ def chat_samples(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of near-duplicate documents, with the one to keep of each."""
     return near_duplicate_groups(read_table(spark, sf_dir, "documents"))
+
+
+def vector_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of near-duplicate embeddings, with the links of each vector."""
+    return vector_groups(read_table(spark, sf_dir, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five best partners of every fiftieth embedding."""
+    return top_inner_products(read_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The quality score of every document.
+
+    A third of all documents, by a checksum of their id, is held out: their labels are
+    never learned from, so they show how good the scores are.
+    """
+    docs, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = fit_quality_rules(docs, labels.where(~held_out))
+    return score_quality(docs.select("doc_id", "text"), model).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= 0.5).cast("int").alias("predicted"))
