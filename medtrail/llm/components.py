@@ -36,49 +36,54 @@ def connected_components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def bucket_components(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def bucket_components(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
+                      refine: Callable[[DataFrame], DataFrame], rounds: int = 2) -> DataFrame:
     """``item`` and ``component`` of all items that verified links join to others.
 
     ``members`` has distinct rows ``item, bucket``; ``verify`` takes candidate pairs
     ``a, b`` and returns those that are truly linked. Pairs within a bucket are not
-    written out: each bucket names a hub, the member that shares buckets with the
-    most others, and only pairs with the hub are verified. The original of many
-    altered copies shares the most buckets, so this joins nearly all of a group.
+    written out: each bucket names a hub, the member that shares buckets with the most
+    others, and only pairs with the hub are verified. The original of many altered copies
+    shares the most buckets, so this joins nearly all of a group.
 
-    Buckets whose members then lie in different components go on, first with one hub
-    of each component, then with several, then with every member, each compared with
-    the members of other components only. So no link between two components is lost,
-    and members of one component are never compared with each other again.
+    Two members may be linked with each other but not with their hub. What they share is
+    then something that the hub lacks, or they lack the same thing. ``refine`` takes rows
+    ``item, hub`` and returns new rows ``item, bucket``, where such members meet again by
+    their differences from the hub. New buckets that hold several components are treated
+    in the same way. Each round finds nearly all links that the last one left, so a few
+    ``rounds`` are enough; every round writes a number of rows in proportion to the items.
     """
-    sizes = members.groupBy("bucket").count().where("count > 1")
-    shared = stored(members.join(sizes, "bucket"), "shared")
-    weight = shared.groupBy("item").agg(F.sum("count").alias("weight"))
-    shared = stored(shared.select("item", "bucket").join(weight, "item"), "shared")
+    links = tried = None
+    labels = None
     best = F.max_by("item", F.struct("weight", -F.col("item")))
-
-    hubs = shared.groupBy("bucket").agg(best.alias("hub"))
-    pairs = stored(_ordered(shared.join(hubs, "bucket").where("item != hub")), "pairs")
-    links = stored(verify(pairs), "links")
-    labels = connected_components(links)
-    for parts in (1, 32, None):
-        here = (shared.join(labels, "item", "left")
-                .select("item", "bucket", "weight", F.coalesce("component", "item").alias("component")))
-        mixed = (here.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                 .where("low < high").select("bucket"))
-        here = stored(here.join(mixed, "bucket"), "mixed")
-        part = F.pmod(F.xxhash64("item"), F.lit(parts)) if parts else F.col("item")
-        hubs = here.groupBy("bucket", F.col("component").alias("of"), part.alias("part")).agg(best.alias("hub"))
-        others = here.join(hubs.select("bucket", "of", "hub"), "bucket").where("component != of")
-        more = stored(_ordered(others).join(pairs, ["a", "b"], "left_anti"), "pairs")
-        if not more.isEmpty():
-            found = stored(verify(more), "links")
-            pairs, shared = pairs.union(more), here.drop("component")
-            if not found.isEmpty():
-                links = links.union(found)
-                labels = connected_components(links)
+    for left in reversed(range(rounds)):
+        if labels is not None:
+            members = members.join(labels, "item", "left").withColumn("component", F.coalesce("component", "item"))
+        else:
+            members = members.withColumn("component", F.col("item"))
+        sizes = (members.groupBy("bucket").agg(F.count("*").alias("count"), F.min("component").alias("low"),
+                                               F.max("component").alias("high"))
+                 .where("low < high").select("bucket", "count"))
+        shared = stored(members.join(sizes, "bucket").select("item", "bucket", "count"), "shared")
+        weight = shared.groupBy("item").agg(F.sum("count").alias("weight"))
+        shared = stored(shared.select("item", "bucket").join(weight, "item"), "shared")
+        hubs = shared.groupBy("bucket").agg(best.alias("hub"))
+        stars = shared.join(hubs, "bucket").where("item != hub").select("item", "hub").distinct()
+        if tried is not None:
+            stars = stars.join(tried, ["item", "hub"], "left_anti")
+        stars = stored(stars, "stars")
+        if stars.isEmpty() and labels is not None:
+            break
+        tried = stars if tried is None else tried.union(stars)
+        found = stored(verify(_pairs(stars)), "links")
+        if labels is None or not found.isEmpty():
+            links = found if links is None else links.union(found)
+            labels = connected_components(links)
+        if left:
+            members = stored(refine(stars), "members")
     return labels
 
 
-def _ordered(rows: DataFrame) -> DataFrame:
+def _pairs(stars: DataFrame) -> DataFrame:
     """Distinct pairs ``a < b`` of the columns ``item`` and ``hub``."""
-    return rows.select(F.least("item", "hub").alias("a"), F.greatest("item", "hub").alias("b")).distinct()
+    return stars.select(F.least("item", "hub").alias("a"), F.greatest("item", "hub").alias("b")).distinct()

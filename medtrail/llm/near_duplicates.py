@@ -34,6 +34,11 @@ MANTISSA_BITS = 10
 BAND_RUN, BAND_GROUP = 5, 8
 SHORT_RUN, SHORT_SET = 3, 12
 
+# Differences from a hub that an item is looked up by. Linked items that are not linked
+# with the hub share at least a third of theirs.
+DIFFERENCES = 24
+_NO_KEY = (1 << 64) - 1
+
 SIGNATURE = ("doc_id long, n_shingles long, set_a long, set_b long, registers binary, bands array<long>")
 
 
@@ -147,6 +152,25 @@ def _likely(percent: int):
     return run
 
 
+def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keys for what sets an item apart from its hub: the hub and one differing register.
+
+    Of all differing registers those with the smallest keys are taken, which are mostly
+    the same for items that differ from the hub in the same way.
+    """
+    for batch in batches:
+        if batch.num_rows:
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, REGISTERS)
+                    for c in ("registers_item", "registers_hub"))
+            hub = mix(batch.column("hub").to_numpy().astype(np.uint64))[:, None]
+            keys = mix(hub ^ (np.arange(REGISTERS, dtype=np.uint64)[None, :] << np.uint64(16) | a))
+            keys[a == b] = np.uint64(_NO_KEY)
+            keys = np.partition(keys, DIFFERENCES, axis=1)[:, :DIFFERENCES]
+            row, column = np.nonzero(keys != _NO_KEY)
+            yield pa.RecordBatch.from_arrays([batch.column("item").take(pa.array(row)), _int64(keys[row, column])],
+                                             names=["item", "bucket"])
+
+
 def _confirmed(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,7 +204,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     classes = stored(signatures.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("item"))
                      .where("item IS NOT NULL"), "classes")
     first = signatures.join(classes.select("item"), F.col("doc_id") == F.col("item"))
-    members = first.select("item", F.explode("bands").alias("bucket")).distinct()
+    members = first.select("item", F.explode(F.array_distinct("bands")).alias("bucket"))
     sketches = signatures.select("doc_id", "n_shingles", "registers")
 
     def side(name: str) -> DataFrame:
@@ -197,7 +221,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                 .join(sets.select(F.col("item").alias("b"), F.col("shingles").alias("shingles_b")), "b")
                 .mapInArrow(_confirmed(min_percent), "a long, b long").distinct())
 
-    labels = bucket_components(members, verify)
+    def refine(stars: DataFrame) -> DataFrame:
+        return (stars.join(side("item"), "item").join(side("hub"), "hub")
+                .mapInArrow(_differences, "item long, bucket long").distinct())
+
+    labels = bucket_components(members, verify, refine)
     grouped = stored(classes.join(labels, "item", "left").select(
         *same, F.coalesce("component", "item").alias("component")), "groups")
     component = F.coalesce("component", "doc_id")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from medtrail.llm.chat_perspectives import rotate_perspectives
 from medtrail.llm.license_scan import scan_licenses
+from medtrail.llm.line_dedup import drop_repeated_lines
 from medtrail.llm.near_duplicates import near_duplicate_groups
 from medtrail.llm.quality_rules import fit_quality_rules, score_quality
 from medtrail.llm.top_k import top_inner_products
@@ -51,3 +52,8 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     return score_quality(docs.select("doc_id", "text"), model).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("quality_score").alias("score"),
         (F.col("quality_score") >= 0.5).cast("int").alias("predicted"))
+
+
+def unrepeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one."""
+    return drop_repeated_lines(read_table(spark, sf_dir, "documents")).select("doc_id", "text", "n_removed")

@@ -139,7 +139,13 @@ def vector_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
                    .mapInArrow(_units, "vec_id long, unit binary"), "units")
     items = stored(units.where("unit IS NOT NULL AND vec_id IS NOT NULL").groupBy("unit")
                    .agg(F.min("vec_id").alias("item"), F.count("*").alias("copies")), "items")
-    members = items.select("item", "unit").mapInArrow(_buckets(tables, probes, seed), "item long, bucket long").distinct()
+    vectors_of = items.select("item", "unit")
+    members = vectors_of.mapInArrow(_buckets(tables, probes, seed), "item long, bucket long").distinct()
+
+    def refine(stars: DataFrame) -> DataFrame:
+        """The same items under fresh rotations, which give other buckets and hubs."""
+        again = vectors_of.join(stars.select("item").union(stars.select("hub")).distinct(), "item")
+        return again.select("item", "unit").mapInArrow(_buckets(tables, probes, seed + 1), "item long, bucket long").distinct()
 
     def verify(pairs: DataFrame) -> DataFrame:
         return (pairs.join(items.select(F.col("item").alias("a"), F.col("unit").alias("unit_a")), "a")
@@ -147,7 +153,7 @@ def vector_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
                 .where("length(unit_a) = length(unit_b)")
                 .mapInArrow(_linked(min_cosine), "a long, b long").distinct())
 
-    labels = stored(bucket_components(members, verify), "labels")
+    labels = stored(bucket_components(members, verify, refine), "labels")
     # Blocks of about BLOCK_ROWS vectors of one group, each met by every block of that group.
     sizes = labels.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
     placed = (labels.join(sizes, "component").join(items, "item")
