@@ -10,6 +10,7 @@ from medtrail.llm.license_scan import scan_licenses
 from medtrail.llm.line_dedup import drop_repeated_lines
 from medtrail.llm.near_duplicates import near_duplicate_groups
 from medtrail.llm.quality_rules import fit_quality_rules, score_quality
+from medtrail.llm.segment_sampling import sample_segmentations
 from medtrail.llm.top_k import top_inner_products
 from medtrail.llm.vector_duplicates import vector_groups
 from medtrail.session import read_table
@@ -57,3 +58,8 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def unrepeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the lines that repeat an earlier one."""
     return drop_repeated_lines(read_table(spark, sf_dir, "documents")).select("doc_id", "text", "n_removed")
+
+
+def sampled_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Two distinct sampled segmentations of every document."""
+    return sample_segmentations(read_table(spark, sf_dir, "documents"))

@@ -2,9 +2,8 @@
 
 The coordinates are cut into slices, and each slice has its own list of partial scores.
 
-1. Every block of vectors reports its best few entries of each list. Adding up what is
-   known of a vector gives lower bounds, and the k-th largest of them for a query is a
-   total that the answer must reach.
+1. Every block of vectors reports its best few entries of each list, with their totals.
+   The k-th best of these totals is one that the answer must reach.
 2. A vector that reaches this total has at least its even share of it in some slice. This
    share goes out with the queries, and the blocks report all entries above it.
 3. Vectors that can still reach the k-th best total, but of which a slice is unknown, are
@@ -26,7 +25,7 @@ from medtrail.llm.storage import stored
 from medtrail.session import python_workers_import
 
 BLOCK_ROWS, QUERY_ROWS = 2048, 512
-ENTRY = "query_id long, slice int, vec_id long, part double, low double"
+ENTRY = "query_id long, slice int, vec_id long, part double, total double, low double"
 
 
 def _codes(scale: int):
@@ -58,8 +57,9 @@ def _entries(slices: int, choose: Callable[[np.ndarray, np.ndarray], tuple[np.nd
                 q_ids, x_ids = (r.field("vec_id").to_numpy() for r in (queries, rows))
                 cutoffs = np.array(queries.field("cutoffs").to_pylist(), np.float64).reshape(len(q), -1)
                 own = q_ids[:, None] == x_ids[None, :]
-                for s, (a, b) in enumerate(zip(np.array_split(q, slices, 1), np.array_split(x, slices, 1))):
-                    parts = a @ b.T
+                lists = [a @ b.T for a, b in zip(np.array_split(q, slices, 1), np.array_split(x, slices, 1))]
+                total = np.sum(lists, axis=0)
+                for s, parts in enumerate(lists):
                     low = np.where(own, np.inf, parts).min(axis=1)
                     parts[own] = -np.inf
                     i, j = choose(parts, cutoffs[:, s] if cutoffs.shape[1] else cutoffs)
@@ -67,7 +67,8 @@ def _entries(slices: int, choose: Callable[[np.ndarray, np.ndarray], tuple[np.nd
                     i, j = i[known], j[known]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(q_ids[i]), pa.array(np.full(len(i), s, np.int32)), pa.array(x_ids[j]),
-                         pa.array(parts[i, j]), pa.array(low[i])], names=["query_id", "slice", "vec_id", "part", "low"])
+                         pa.array(parts[i, j]), pa.array(total[i, j]), pa.array(low[i])],
+                        names=["query_id", "slice", "vec_id", "part", "total", "low"])
     return run
 
 
@@ -123,18 +124,16 @@ def top_inner_products(vectors: DataFrame, is_query: Column, id_col: str = "vec_
         sent = grouped.select("width", "queries", F.explode(every_block).alias("block"))
         return sent.join(packed, ["width", "block"]).select("queries", "vectors").mapInArrow(_entries(slices, choose), ENTRY)
 
-    # Phase 1: lower bounds. Parts are counted from the lowest of their list, so none is negative.
+    # Phase 1: a total to reach. Parts are counted from the lowest of their list, so none is negative.
     first = stored(meet(asked.withColumn("cutoffs", F.array().cast("array<double>")), _best(k)), "best")
     lows = stored(first.groupBy("query_id", "slice").agg(F.min("low").alias("base")), "lows")
-    seen = (first.join(lows, ["query_id", "slice"]).groupBy("query_id", "vec_id")
-            .agg(F.sum(F.col("part") - F.col("base")).alias("known")))
-    share = _kth(seen, k, "known").select("query_id", (F.col("reach") / slices).alias("share"))
+    reach = _kth(first.select("query_id", "vec_id", "total").distinct(), k, "total")
 
     # Phase 2: everything above the even share, in any slice.
     bases = lows.groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct("slice", "base"))).alias("bases"))
-    cuts = stored(bases.join(share, "query_id", "left").select(
-        "query_id", F.coalesce("share", F.lit(0.0)).alias("share"),
-        F.transform("bases", lambda b: b["base"] + F.coalesce("share", F.lit(0.0))).alias("cutoffs")), "cuts")
+    above = F.col("reach") - F.aggregate("bases", F.lit(0.0), lambda total, b: total + b["base"])
+    cuts = bases.join(reach, "query_id", "left").withColumn("share", F.coalesce(above / slices, F.lit(0.0)))
+    cuts = stored(cuts.select("query_id", "share", F.transform("bases", lambda b: b["base"] + F.col("share")).alias("cutoffs")), "cuts")
     asked_again = asked.join(cuts.select(F.col("query_id").alias("vec_id"), "cutoffs"), "vec_id")
     enough = (meet(asked_again, _above).join(lows, ["query_id", "slice"]).groupBy("query_id", "vec_id")
               .agg(F.sum(F.col("part") - F.col("base")).alias("known"), F.sum("part").alias("score"),
