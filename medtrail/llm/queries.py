@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from medtrail.llm.chat_perspectives import rotate_perspectives
 from medtrail.llm.license_scan import scan_licenses
 from medtrail.llm.line_dedup import drop_repeated_lines
+from medtrail.llm.mixing import mix_sources, topic_of
 from medtrail.llm.near_duplicates import near_duplicate_groups
 from medtrail.llm.quality_rules import fit_quality_rules, score_quality
 from medtrail.llm.segment_sampling import sample_segmentations
+from medtrail.llm.surrogates import replace_personal_data
 from medtrail.llm.top_k import top_inner_products
 from medtrail.llm.vector_duplicates import vector_groups
 from medtrail.session import read_table
@@ -63,3 +65,16 @@ def unrepeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sampled_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Two distinct sampled segmentations of every document."""
     return sample_segmentations(read_table(spark, sf_dir, "documents"))
+
+
+def surrogate_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with personal data replaced by made-up values."""
+    docs = read_table(spark, sf_dir, "documents")
+    return replace_personal_data(docs, key="documents").select("doc_id", "text", "n_replaced")
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The chance of every document, and whether it is drawn, in a flatter mix of source, language and topic."""
+    columns = {"source": F.col("source"), "lang": F.col("lang"), "topic": topic_of(F.col("text"))}
+    return mix_sources(read_table(spark, sf_dir, "documents"), columns).select(
+        "doc_id", "source", "lang", topic_of(F.col("text")).alias("topic"), "tokens", "chance", "sampled")
