@@ -12,7 +12,7 @@ Layout:
 * ``functions`` column expressions shared by the operators (draws, rounding, parsing, code lists)
 * ``operators`` the relational and numeric building blocks
 * ``plans``     whole jobs over a folder of tables, one function per job
-* ``streaming`` incremental ingestion of event files into the batch jobs
+* ``llm``       texts, vectors and dialogues made ready for training language models
 """
 
 __version__ = "0.1.0"

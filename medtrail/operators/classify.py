@@ -11,6 +11,8 @@ job, and leaves test accuracy unchanged.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -35,15 +37,26 @@ def _vectors(samples: DataFrame, width: int) -> DataFrame:
                           sparse_to_vector("features", width).alias("vector"))
 
 
+def _converged(solver, tr: DataFrame):
+    """The fitted model; a warning when it stopped at the iteration limit instead of the tolerance."""
+    model = solver.fit(tr)
+    summary = model.summary if not callable(model.summary) else model.summary()
+    if summary.totalIterations >= solver.getMaxIter():
+        warnings.warn(f"{type(solver).__name__} stopped after {summary.totalIterations} iterations", stacklevel=3)
+    return model
+
+
 def _fit_lr(tr: DataFrame, n: int, c: float):
-    return LogisticRegression(featuresCol="vector", labelCol="label", regParam=1.0 / (c * max(n, 1)),
+    solver = LogisticRegression(featuresCol="vector", labelCol="label", regParam=1.0 / (c * max(n, 1)),
                               elasticNetParam=0.0, standardization=False, fitIntercept=True,
-                              maxIter=100, tol=1e-4).fit(tr)
+                              maxIter=1000, tol=1e-6)
+    return _converged(solver, tr)
 
 
 def _fit_svm(tr: DataFrame, n: int, c: float):
-    return LinearSVC(featuresCol="vector", labelCol="label", regParam=1.0 / (c * max(n, 1)),
-                     standardization=False, fitIntercept=True, maxIter=100, tol=1e-4).fit(tr)
+    solver = LinearSVC(featuresCol="vector", labelCol="label", regParam=1.0 / (c * max(n, 1)),
+                     standardization=False, fitIntercept=True, maxIter=1000, tol=1e-6)
+    return _converged(solver, tr)
 
 
 def _fit_tree(tr: DataFrame, max_depth: int):
@@ -123,7 +136,7 @@ def compare_classifiers(train: DataFrame, test: DataFrame, c: float = 1.0, max_d
               "test_rows bigint")
 
 
-def kfold_cv(samples: DataFrame, k: int = 5, c: float = 1.0, shuffle: bool = False, seed: int = 8803) -> DataFrame:
+def kfold_cv(samples: DataFrame, k: int = 5, c: float = 1.0, shuffle: bool = False, seed: int = 7) -> DataFrame:
     """(folds, mean_accuracy, mean_auc) of logistic regression over contiguous folds."""
     folded = kfold_assign(samples, k, shuffle=shuffle, seed=seed).cache()
     width = feature_width(folded)
@@ -131,10 +144,10 @@ def kfold_cv(samples: DataFrame, k: int = 5, c: float = 1.0, shuffle: bool = Fal
     for f in range(k):
         test = folded.filter(F.col("fold") == f)
         train = folded.filter(F.col("fold") != f)
+        if test.isEmpty() or train.isEmpty():
+            continue
         pred = logistic_regression(train, test, c, width)
         m = classification_metrics(_score_pairs(pred, test)).first()
-        if m is None:
-            continue
         accs.append(m["accuracy"])
         if m["auc"] is not None:
             aucs.append(m["auc"])
@@ -146,7 +159,7 @@ def kfold_cv(samples: DataFrame, k: int = 5, c: float = 1.0, shuffle: bool = Fal
 
 
 def shuffle_split_cv(samples: DataFrame, n_splits: int = 5, test: float = 0.2, c: float = 1.0,
-                     seed: int = 8803) -> DataFrame:
+                     seed: int = 7) -> DataFrame:
     """(repeats, test_rows, mean_accuracy, mean_auc) over seeded random hold-outs."""
     assigned, n_test = shuffle_split_assign(samples, n_splits, test, seed)
     assigned = assigned.cache()

@@ -1,8 +1,8 @@
 """Linear models on sparse rows: SGD training, scoring and ensembles.
 
-SGD is sequential by nature. Rows are hashed into bounded shards; each shard
-runs one in-order pass in its own task (``applyInPandas``) and the shard
-weights are averaged (parameter mixing). One shard reproduces the plain
+SGD is sequential by nature. Rows are hashed into a given number of shards; each
+shard streams in order through its own task, which holds only the weights, and the
+shard weights are averaged (parameter mixing). One shard reproduces the plain
 sequential pass. L2 decay is kept as one running scale factor, so a step
 touches only the row's non-zero features.
 
@@ -24,86 +24,88 @@ from pyspark.sql import types as T
 from medtrail.functions.expressions import sigmoid, uniform_draw
 from medtrail.session import python_workers_import
 
-DEFAULT_ROWS_PER_SHARD = 250_000
-
-
-def _sgd_pass(ids_list, vals_list, labels, eta: float, mu: float, epochs: int):
-    """One or more in-order SGD passes; returns (feature ids, weights) of touched features."""
-    dim = 0
-    for ids in ids_list:
+class _Pass:
+    """One in-order SGD pass over rows as they arrive; only the weights are held."""
+
+    def __init__(self, eta: float, mu: float):
+        self.eta, self.decay = eta, 1.0 - 2.0 * eta * mu
+        self.scale, self.v, self.seen = 1.0, np.zeros(1024), np.zeros(1024, bool)
+
+    def step(self, ids: np.ndarray, vals: np.ndarray, y: float) -> None:
+        if len(ids) and (top := int(ids.max())) >= len(self.v):
+            more = max(top + 1, 2 * len(self.v)) - len(self.v)
+            self.v, self.seen = np.append(self.v, np.zeros(more)), np.append(self.seen, np.zeros(more, bool))
+        z = self.scale * float(np.dot(self.v[ids], vals)) if len(ids) else 0.0
+        p = 1.0 / (1.0 + math.exp(-z)) if z >= 0 else math.exp(z) / (1.0 + math.exp(z))
+        self.scale *= self.decay
+        if abs(self.scale) < 1e-150:
+            self.v *= self.scale
+            self.scale = 1.0
         if len(ids):
-            dim = max(dim, int(np.max(ids)) + 1)
-    v = np.zeros(dim, dtype=np.float64)
-    scale = 1.0
-    decay = 1.0 - 2.0 * eta * mu
-    for _ in range(epochs):
-        for ids, vals, y in zip(ids_list, vals_list, labels):
-            z = scale * float(np.dot(v[ids], vals)) if len(ids) else 0.0
-            p = 1.0 / (1.0 + math.exp(-z)) if z >= 0 else math.exp(z) / (1.0 + math.exp(z))
-            if decay > 0.0:
-                scale *= decay
-                if scale < 1e-150:
-                    v *= scale
-                    scale = 1.0
-            else:
-                v *= scale * decay
-                scale = 1.0
-            if len(ids):
-                np.add.at(v, ids, eta * (y - p) * vals / scale)
-    touched = np.unique(np.concatenate([np.asarray(i, dtype=np.int64) for i in ids_list])) if ids_list else \
-        np.zeros(0, dtype=np.int64)
-    return touched, v[touched] * scale
+            np.add.at(self.v, ids, self.eta * (y - p) * vals / self.scale)
+            self.seen[ids] = True
+
+    def weights(self) -> tuple[np.ndarray, np.ndarray]:
+        touched = np.flatnonzero(self.seen)
+        return touched, self.v[touched] * self.scale
 
 
 def sgd_logistic(samples: DataFrame, eta: float = 0.01, mu: float = 0.0, epochs: int = 1,
-                 order_by: list[str] | None = None, key: str = "patient_id", n_shards: int | None = None,
-                 rows_per_shard: int = DEFAULT_ROWS_PER_SHARD, seed: int = 8803,
-                 group_by: list[str] | None = None) -> DataFrame:
+                 order_by: list[str] | None = None, key: str = "patient_id", n_shards: int = 1,
+                 seed: int = 7, group_by: list[str] | None = None) -> DataFrame:
     """Logistic regression without intercept by SGD from zero weights.
 
     ``samples`` has ``label`` (0/1), ``features`` (array of (feature_id,
     value)), ``key`` (the shard draw) and the ``order_by`` columns (the visit
-    order inside a shard; defaults to ``key``). ``group_by`` trains one model
-    per group, for example per ``model_id``. Returns ``(*group_by,
-    feature_id, weight)`` for every feature that occurs in the group.
+    order inside a shard; defaults to ``key``). One shard is the plain
+    sequential pass. More shards run side by side and their weights are averaged;
+    their number is the caller's choice and never follows from the input.
+    ``group_by`` trains one model per group, for example per ``model_id``.
+    Returns ``(*group_by, feature_id, weight)`` for every feature that occurs in
+    the group.
     """
     groups = list(group_by or [])
     order = list(order_by or [key])
-    if n_shards is None:
-        biggest = (samples.groupBy(*groups).count().agg(F.max("count")).first()[0] if groups
-                   else samples.count()) or 0
-        n_shards = max(1, math.ceil(biggest / rows_per_shard))
-    shard = (F.floor(uniform_draw(f"shard-{seed}", key) * n_shards).cast("int") if n_shards > 1
-             else F.lit(0))
+    shard = F.floor(uniform_draw(f"shard-{seed}", key) * n_shards).cast("int") if n_shards > 1 else F.lit(0)
     prepared = samples.select(
         *groups, *order, shard.alias("_shard"), F.col("label").cast("double").alias("_y"),
         F.transform("features", lambda s: s["feature_id"]).alias("_ids"),
         F.transform("features", lambda s: s["value"]).alias("_vals"))
-    group_fields = [f for f in prepared.schema.fields if f.name in groups]
-    out_schema = T.StructType(group_fields + [
-        T.StructField("_shard", T.IntegerType()),
-        T.StructField("feature_id", T.IntegerType()),
-        T.StructField("weight", T.DoubleType())])
-
-    def train(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="mergesort")
-        ids = [np.asarray(a, dtype=np.int64) for a in pdf["_ids"]]
-        vals = [np.asarray(a, dtype=np.float64) for a in pdf["_vals"]]
-        touched, weights = _sgd_pass(ids, vals, pdf["_y"].to_numpy(), eta, mu, epochs)
-        out = pd.DataFrame({"feature_id": touched.astype(np.int32), "weight": weights})
-        for g in groups:
-            out[g] = pdf[g].iloc[0]
-        out["_shard"] = int(pdf["_shard"].iloc[0])
-        return out[[f.name for f in out_schema.fields]]
+    prepared = prepared.withColumn("_epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
+    unit = [*groups, "_shard"]
+    arranged = prepared.repartition(*unit).sortWithinPartitions(*unit, "_epoch", *order).select(*unit, "_y", "_ids", "_vals")
+    out_schema = T.StructType([f for f in prepared.schema.fields if f.name in groups] + [
+        T.StructField("feature_id", T.IntegerType()), T.StructField("weight", T.DoubleType())])
+
+    def train(batches):
+        current, run = None, None
+
+        def result():
+            touched, weights = run.weights()
+            out = pd.DataFrame({"feature_id": touched.astype(np.int32), "weight": weights})
+            for name, value in zip(groups, current):
+                out[name] = value
+            return out[[f.name for f in out_schema.fields]]
+
+        for pdf in batches:
+            for *place, y, ids, vals in pdf.itertuples(index=False, name=None):
+                if place != current:
+                    if run is not None:
+                        yield result()
+                    current, run = place, _Pass(eta, mu)
+                run.step(np.asarray(ids, dtype=np.int64), np.asarray(vals, dtype=np.float64), y)
+        if run is not None:
+            yield result()
 
     python_workers_import(samples.sparkSession)
-    per_shard = prepared.groupBy(*groups, "_shard").applyInPandas(train, out_schema)
+    per_shard = arranged.mapInPandas(train, out_schema)
     return (per_shard.groupBy(*groups, "feature_id")
             .agg((F.sum("weight") / F.lit(float(n_shards))).alias("weight")))
 
 
 def train_ensemble(samples: DataFrame, n_models: int = 5, ratio: float = 0.4, eta: float = 0.01, mu: float = 0.0,
-                   key: str = "patient_id", order_by: list[str] | None = None, seed: int = 8803) -> DataFrame:
+                   key: str = "patient_id", order_by: list[str] | None = None, seed: int = 7,
+                   n_shards: int = 1) -> DataFrame:
     """One SGD model per bag: (model_id, feature_id, weight).
 
     Rows enter each of ``n_models`` bags independently with probability
@@ -112,7 +114,8 @@ def train_ensemble(samples: DataFrame, n_models: int = 5, ratio: float = 0.4, et
     """
     from medtrail.operators.sampling import bagging_samples
     bags = bagging_samples(samples, n_models, ratio, seed, key=key)
-    return sgd_logistic(bags, eta=eta, mu=mu, order_by=order_by, key=key, seed=seed, group_by=["model_id"])
+    return sgd_logistic(bags, eta=eta, mu=mu, order_by=order_by, key=key, seed=seed,
+                        n_shards=n_shards, group_by=["model_id"])
 
 
 def _pairs(samples: DataFrame, key: str) -> DataFrame:

@@ -24,7 +24,7 @@ def code_in(col: Column | str, codes: Iterable[str], strict: bool = False) -> Co
     """Exact membership; with ``strict`` both sides are trimmed and lower-cased."""
     c = F.col(col) if isinstance(col, str) else col
     if strict:
-        return F.trim(c).isin(sorted({v.strip().lower() for v in codes}))
+        return F.regexp_replace(c, r"^\s+|\s+$", "").isin(sorted({v.strip().lower() for v in codes}))
     return c.isin(list(dict.fromkeys(codes)))
 
 

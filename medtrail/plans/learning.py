@@ -21,7 +21,7 @@ from medtrail.sources.sinks import export_predictions, load_models, save_models,
 
 LINE_KEY = "line_id"
 LINE_ORDER = ["_file", "_row"]
-SEED = 8803
+SEED = 7
 
 READ_SVMLIGHT_LINES_SQL = """
 SELECT CAST(t[1] AS DOUBLE) AS label,
@@ -36,14 +36,14 @@ FROM (SELECT string_split_regex(regexp_replace(line, '^\\s+|\\s+$', '', 'g'), '\
 def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """sample_lines parsed, with ``line_id`` and the input-order columns."""
     raw = read_table(spark, data_dir, "sample_lines").select(
-        "line", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+        "line", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
     keyed = raw.withColumn(LINE_KEY, F.concat_ws(":", "_file", F.col("_row").cast("string")))
-    return parse_svmlight(keyed, "line").withColumn("label", F.col("label").cast("int"))
+    return parse_svmlight(keyed, "line")
 
 
 def read_svmlight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line as (label, features); label-only lines give an empty row."""
-    return parsed_lines(spark, data_dir).select(F.col("label").cast("double"), "features")
+    return parsed_lines(spark, data_dir).select("label", "features")
 
 
 def _split_lines(spark: SparkSession, data_dir: str, test: float = 0.2, seed: int = SEED) -> DataFrame:
@@ -74,7 +74,7 @@ def sgd_holdout_roc(spark: SparkSession, data_dir: str, out_dir: str | None = No
     weights = _train_store(spark, split.filter("split = 'train'"), base + "/model", eta, mu, seed)
     test = split.filter("split = 'test'")
     scored = linear.score_linear(test, weights, key=LINE_KEY).join(
-        test.select(LINE_KEY, F.col("label").alias("y")), LINE_KEY)
+        test.select(LINE_KEY, F.col("label").cast("int").alias("y")), LINE_KEY)
     return metrics.roc_curve(scored, "probability", "y")
 
 
@@ -87,10 +87,9 @@ def _bagged(spark: SparkSession, lines: DataFrame, path: str, n_models: int, rat
 
 def train_bagged_ensemble(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_models: int = 5,
                           ratio: float = 0.4, eta: float = 0.01, mu: float = 0.0, seed: int = SEED) -> DataFrame:
-    """Five SGD models on 40% bags of the training lines, stored in one model store."""
+    """Five SGD models on 40% bags of all lines, stored in one model store."""
     base = output_dir(spark, out_dir, "bagged_ensemble")
-    train = _split_lines(spark, data_dir, seed=seed).filter("split = 'train'")
-    return _bagged(spark, train, base + "/models", n_models, ratio, eta, mu, seed)
+    return _bagged(spark, parsed_lines(spark, data_dir), base + "/models", n_models, ratio, eta, mu, seed)
 
 
 def ensemble_holdout_roc(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_models: int = 5,
@@ -102,7 +101,7 @@ def ensemble_holdout_roc(spark: SparkSession, data_dir: str, out_dir: str | None
     stored = load_models(spark, base + "/models")
     test = split.filter("split = 'test'")
     scored = linear.score_ensemble(test, stored, list(range(1, n_models + 1)), key=LINE_KEY).join(
-        test.select(LINE_KEY, F.col("label").alias("y")), LINE_KEY)
+        test.select(LINE_KEY, F.col("label").cast("int").alias("y")), LINE_KEY)
     return metrics.roc_curve(scored, "score", "y")
 
 
@@ -182,7 +181,7 @@ def mortality_ensemble_end_to_end(spark: SparkSession, data_dir: str, out_dir: s
     stored = load_models(spark, base + "/models")
     test = split.filter("split = 'test'")
     scored = linear.score_ensemble(test, stored, list(range(1, n_models + 1))).join(
-        test.select("patient_id", F.col("label").alias("y")), "patient_id")
+        test.select("patient_id", F.col("label").cast("int").alias("y")), "patient_id")
     auc = metrics.roc_auc(scored, "score", "y").first()["auc"]
     counts = test.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("p")).first()
     return spark.createDataFrame([(n_models, int(counts["n"]), int(counts["p"] or 0), auc)],

@@ -325,7 +325,7 @@ def write_svmlight_samples(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def mortality_count_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                            test: float = 0.2, seed: int = 8803) -> DataFrame:
+                            test: float = 0.2, seed: int = 7) -> DataFrame:
     """Whole count-feature job, storing every stage.
 
     Writes index dates, the vocabulary (feature_id, event_id), the normalised
@@ -346,6 +346,7 @@ def mortality_count_samples(spark: SparkSession, data_dir: str, out_dir: str | N
     samples = features.labelled_samples(rows, cohorts.patient_labels(events, mortality))
     samples.write.mode("errorifexists").parquet(base + "/samples")
     stored = spark.read.parquet(base + "/samples")
+    write_svmlight(stored, base + "/svmlight")
     split = train_test_split(stored, test, seed)
     for part in ("train", "test"):
         write_svmlight(split.filter(F.col("split") == part), f"{base}/{part}")

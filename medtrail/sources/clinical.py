@@ -21,6 +21,10 @@ def _at(df: DataFrame, position: int):
     return F.col(f"`{df.columns[position]}`")
 
 
+# Plain or scientific notation; words such as NaN and suffixes such as 5d are not numbers.
+NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def load_medications(raw: DataFrame) -> DataFrame:
     """(patient_id, order_time, medicine) from raw medication orders."""
     return raw.select(
@@ -37,12 +41,13 @@ def load_lab_results(raw: DataFrame) -> DataFrame:
     removed, and text that is still not a number gives a null value.
     """
     result = _at(raw, LAB_COLUMNS["value"])
+    number = F.regexp_replace(result, ",", "")
     return (raw.filter(result.isNotNull() & (result != ""))
             .select(
                 F.lower(_at(raw, LAB_COLUMNS["patient"])).alias("patient_id"),
                 parse_zoned_timestamp(_at(raw, LAB_COLUMNS["time"])).alias("result_time"),
                 F.lower(_at(raw, LAB_COLUMNS["test_name"])).alias("test_name"),
-                F.regexp_replace(result, ",", "").try_cast("double").alias("value"),
+                F.when(number.rlike(NUMBER_PATTERN), number.try_cast("double")).alias("value"),
             ))
 
 

@@ -61,22 +61,26 @@ def read_code_file(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.lower("value").alias("code")).distinct()
 
 
-def parse_svmlight(lines: DataFrame, column: str = "line") -> DataFrame:
+def parse_svmlight(lines: DataFrame, column: str = "line", layout: str = "label") -> DataFrame:
     """SVMLight lines ``label id:value ...`` as label and a sparse row.
 
     Tokens are split on white space and outer white space is ignored. Ids stay
     as written, 0 included; a label-only line gives an empty row. Other
-    columns of ``lines`` are kept.
+    columns of ``lines`` are kept. With the layouts ``id_label`` and ``id`` the first
+    token is returned as text in ``row_id``; without a label in the line it is null.
     """
     tokens = F.split(F.regexp_replace(F.col(column), r"^\s+|\s+$", ""), r"\s+")
-    pairs = F.transform(F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0))),
+    lead = 2 if layout == "id_label" else 1
+    pairs = F.transform(F.slice(tokens, lead + 1, F.greatest(F.size(tokens) - lead, F.lit(0))),
                         lambda t: F.struct(
                             F.split(t, ":").getItem(0).try_cast("int").alias("feature_id"),
                             F.split(t, ":").getItem(1).try_cast("double").alias("value")))
     keep = [c for c in lines.columns if c != column]
-    return lines.select(*keep, tokens.getItem(0).try_cast("double").alias("label"), pairs.alias("features"))
+    label = F.lit(None).cast("double") if layout == "id" else tokens.getItem(lead - 1).try_cast("double")
+    named = [tokens.getItem(0).alias("row_id")] if layout.startswith("id") else []
+    return lines.select(*keep, *named, label.alias("label"), pairs.alias("features"))
 
 
-def read_svmlight(spark: SparkSession, path: str) -> DataFrame:
-    """SVMLight text files, one sample per line, as (label, features)."""
-    return parse_svmlight(spark.read.text(path), "value")
+def read_svmlight(spark: SparkSession, path: str, layout: str = "label") -> DataFrame:
+    """SVMLight text files, one sample per line, as (label, features), with ``row_id`` where the layout has it."""
+    return parse_svmlight(spark.read.text(path), "value", layout)

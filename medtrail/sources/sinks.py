@@ -12,9 +12,18 @@ from pyspark.sql import functions as F
 from medtrail.functions.expressions import round_half_up
 
 
-def svmlight_line(label: Column | str, features: Column | str, precision: int = 6) -> Column:
+# What stands before the pairs of a line: (row id, label), (label), (row id), or a dummy label 1.
+LAYOUTS = ("id_label", "label", "id", "dummy")
+
+
+def svmlight_line(label: Column | str, features: Column | str, precision: int = 6, layout: str = "label",
+                  key: Column | str = "patient_id") -> Column:
     """``label id:value ...`` with ids ascending and values rounded half up.
 
+    ``layout`` is one of :data:`LAYOUTS`: with ``id_label`` and ``id`` the row's ``key``
+    comes first, so that a line can be traced back to its patient; ``dummy`` writes the
+    label 1 for rows whose outcome is unknown.
+
     The label prints as an integer; each value is rounded to ``precision``
     places (``floor(x * 10^p + 0.5) / 10^p``) and printed with exactly that
     many decimals. A row without pairs prints as the label alone.
@@ -24,22 +33,27 @@ def svmlight_line(label: Column | str, features: Column | str, precision: int =
     pattern = f"%d:%.{precision}f"
     items = F.transform(F.array_sort(features),
                         lambda s: F.format_string(pattern, s["feature_id"], round_half_up(s["value"], precision)))
-    head = label.cast("long").cast("string")
+    if layout not in LAYOUTS:
+        raise ValueError(f"layout must be one of {LAYOUTS}, not {layout!r}")
+    named = (F.col(key) if isinstance(key, str) else key).cast("string") if layout.startswith("id") else None
+    outcome = F.lit("1") if layout == "dummy" else label.cast("long").cast("string")
+    head = {"id": named, "id_label": F.concat_ws(" ", named, outcome) if named is not None else None}.get(layout, outcome)
     return F.when(F.size(items) > 0, F.concat_ws(" ", head, F.array_join(items, " "))).otherwise(head)
 
 
-def format_svmlight(samples: DataFrame, precision: int = 6, key: str = "patient_id") -> DataFrame:
+def format_svmlight(samples: DataFrame, precision: int = 6, key: str = "patient_id", layout: str = "label") -> DataFrame:
     """(patient_id, line) for samples with ``label`` and ``features``."""
-    return samples.select(key, svmlight_line("label", "features", precision).alias("line"))
+    return samples.select(key, svmlight_line("label", "features", precision, layout, key).alias("line"))
 
 
-def write_svmlight(samples: DataFrame, path: str, precision: int = 6, key: str = "patient_id") -> None:
+def write_svmlight(samples: DataFrame, path: str, precision: int = 6, key: str = "patient_id",
+                   layout: str = "label") -> None:
     """Write samples as SVMLight text files, lines in ascending ``key`` order.
 
     The global order comes from a range-partitioned sort, so each output file
     holds one contiguous key range and the files concatenate in order.
     """
-    (format_svmlight(samples, precision, key)
+    (format_svmlight(samples, precision, key, layout)
      .orderBy(key)
      .select("line")
      .write.mode("errorifexists").text(path))
