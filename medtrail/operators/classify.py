@@ -55,7 +55,7 @@ def _fit_lr(tr: DataFrame, n: int, c: float):
 
 def _fit_svm(tr: DataFrame, n: int, c: float):
     solver = LinearSVC(featuresCol="vector", labelCol="label", regParam=1.0 / (c * max(n, 1)),
-                     standardization=False, fitIntercept=True, maxIter=1000, tol=1e-6)
+                     standardization=False, fitIntercept=True, maxIter=1000, tol=1e-4)  # the hinge loss has corners, where finer steps gain nothing
     return _converged(solver, tr)
 
 
