@@ -109,17 +109,19 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     marked = marked.select(F.col("doc_id").alias("_id"), F.col("doc_key").alias("_key"), "gone")
     text = F.col(text_col)
     joined = docs.join(marked, F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_key")), "left")
-    return joined.withColumn(text_col, F.when(F.col("gone").isNull(), text).otherwise(_without(text, F.col("gone")))).withColumn(
-        "n_removed", F.coalesce(F.size("gone"), F.lit(0))).drop("_id", "_key", "gone")
+    # The split is a column of its own, so that it runs once a text and not once a kept run of lines.
+    joined = joined.withColumn("_lines", F.when(F.col("gone").isNotNull(), F.split(text, "\n")))
+    left = _without(F.col("_lines"), F.col("gone"))
+    return joined.withColumn(text_col, F.when(F.col("gone").isNull(), text).otherwise(left)).withColumn(
+        "n_removed", F.coalesce(F.size("gone"), F.lit(0))).drop("_id", "_key", "gone", "_lines")
 
 
-def _without(text: Column, gone: Column) -> Column:
-    """The text without the lines at the ascending positions ``gone``.
+def _without(lines: Column, gone: Column) -> Column:
+    """The text of ``lines`` without those at the ascending positions ``gone``.
 
     The lines between two removed ones are taken as whole slices, so the cost grows with
     the text and not with its square.
     """
-    lines = F.split(text, "\n")
     edges = F.concat(F.array(F.lit(-1)), gone, F.array(F.size(lines)))
     runs = F.transform(F.sequence(F.lit(1), F.size(gone) + 1), lambda i: F.slice(
         lines, F.element_at(edges, i) + 2, F.element_at(edges, i + 1) - F.element_at(edges, i) - 1))
