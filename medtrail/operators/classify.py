@@ -48,14 +48,15 @@ def _converged(solver, tr: DataFrame):
 
 def _fit_lr(tr: DataFrame, n: int, c: float):
     solver = LogisticRegression(featuresCol="vector", labelCol="label", regParam=1.0 / (c * max(n, 1)),
-                              elasticNetParam=0.0, standardization=False, fitIntercept=True,
-                              maxIter=1000, tol=1e-6)
+                                elasticNetParam=0.0, standardization=False, fitIntercept=True,
+                                maxIter=1000, tol=1e-6)
     return _converged(solver, tr)
 
 
 def _fit_svm(tr: DataFrame, n: int, c: float):
+    # The hinge loss has corners, where steps finer than this gain nothing.
     solver = LinearSVC(featuresCol="vector", labelCol="label", regParam=1.0 / (c * max(n, 1)),
-                     standardization=False, fitIntercept=True, maxIter=1000, tol=1e-4)  # the hinge loss has corners, where finer steps gain nothing
+                       standardization=False, fitIntercept=True, maxIter=1000, tol=1e-4)
     return _converged(solver, tr)
 
 
