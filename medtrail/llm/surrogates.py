@@ -110,7 +110,8 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
         "_id", "_key", F.struct("at", _written(F.col("kind"), F.col("value"), F.col("surrogate")).alias("new")).alias("one"))
     written = stored(written.groupBy("_id", "_key").agg(F.sort_array(F.collect_set("one")).alias("new")), "written")
     written = written.select(F.col("_id").alias("_of"), F.col("_key"), F.col("new.new").alias("_new"))
-    rows = docs.join(written, F.col(id_col).eqNullSafe(F.col("_of")) & (F.xxhash64(text) == F.col("_key")), "left")
+    # Always a shuffled join, so that the plan and its needs are the same at every size.
+    rows = docs.join(written.hint("merge"), F.col(id_col).eqNullSafe(F.col("_of")) & (F.xxhash64(text) == F.col("_key")), "left")
     woven = F.array_join(F.transform(F.arrays_zip(F.split(text, FOUND).alias("a"), F.col("_new").alias("b")),
                                      lambda x: F.concat(x["a"], F.coalesce(x["b"], F.lit("")))), "")
     return rows.withColumn(text_col, F.when(F.col("_new").isNull(), text).otherwise(woven)).withColumn(
