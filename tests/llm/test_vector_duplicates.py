@@ -43,6 +43,19 @@ def test_matches_all_cosines(spark):
     assert got == brute_force(rows)
 
 
+def test_pairs_are_found_among_many_unrelated_vectors(spark):
+    rng = np.random.default_rng(4)
+    base = rng.normal(size=(12000, 16))
+    pairs = base[:1500] + 0.15 * rng.normal(size=(1500, 16))
+    x = np.float32(np.concatenate((base, pairs)))
+    unit = np.float64(x) / np.linalg.norm(np.float64(x), axis=1)[:, None]
+    links = np.concatenate([(unit[i:i + 500] @ unit.T >= 0.95).sum(1) - 1 for i in range(0, len(x), 500)])
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    for room in (100, 2048, 20000):  # three corners a bucket, two, and one with buckets of several blocks
+        got = {r.vec_id: r.n_links for r in vector_groups(vectors, room=room).collect()}
+        assert [got[i] for i in range(len(x))] == links.tolist()
+
+
 def test_empty_table_and_transform(spark):
     assert vector_groups(spark.createDataFrame([], SCHEMA)).count() == 0
     x = np.random.default_rng(2).normal(size=(3, 16))
