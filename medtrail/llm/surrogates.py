@@ -1,7 +1,7 @@
 """Replace personal data by made-up values of the same kind.
 
 Mail addresses, phone and card numbers, IP addresses, secrets and names after a title are
-found by pattern. Each value gets a surrogate from a keyed hash, so the same value has the
+found by pattern, and such names again where the same text has them without a title. Each value gets a surrogate from a keyed hash, so the same value has the
 same surrogate in every document, and nobody without the key can tell which. Surrogates
 keep the form: digits stay digits, letters keep their case, and names keep their script,
 title and gender. Values whose surrogates collide, or equal a real value, draw again until
@@ -21,7 +21,7 @@ KINDS = (
     ("phone", r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}|\b\d{3}[.-]\d{3}[.-]\d{4}\b"),
     ("ip", r"\b\d{1,3}(?:\.\d{1,3}){3}\b"),
     ("card", r"\b\d{4}(?:[ -]?\d{4}){3}\b"),
-    ("secret", r"\b(?=[a-f]*[0-9])[0-9a-f]{16,}\b"),
+    ("secret", r"\b(?=[a-fA-F]*[0-9])[0-9a-fA-F]{16,}\b"),
     ("name", rf"\b(?:{MEN}|{WOMEN})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?"),
 )
 FOUND = "|".join(f"(?:{pattern})" for _, pattern in KINDS)
@@ -34,13 +34,27 @@ SYLLABLES = {"latin": "ba be bo da de do la le lo ma me mo ra re ro ta".split(),
              "cyrillic": "ба бе бо да де до ла ле ло ма ме мо ра ре ро та".split()}
 
 
+def _later_names(titled: Column) -> Column:
+    """A pattern for the surnames of ``titled`` names without their title, alone or after their given name."""
+    words = F.transform(titled, lambda name: F.split(name, " "))
+    surnames = F.array_distinct(F.transform(words, lambda w: F.element_at(w, -1)))
+    full = F.array_distinct(F.transform(F.filter(words, lambda w: F.size(w) > 2), lambda w: F.concat_ws(" ", w[1], w[2])))
+    return F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(F.concat(full, surnames), "|"), F.lit(r")(?!\p{L})"))
+
+
 def _kind(value: Column) -> Column:
-    out = F.lit(None).cast("string")
+    out = F.lit("name")  # without a title
     for name, pattern in reversed(KINDS):
         out = F.when(value.rlike(f"^(?:{pattern})$"), name).otherwise(out)
     return out
 
 
+def _person(value: Column, titled: Column) -> Column:
+    """``value``, or for a full name without its title the same name with it."""
+    same = F.filter(titled, lambda name: F.endswith(name, F.concat(F.lit(" "), value)))
+    return F.when(value.contains(" ") & (F.size(same) > 0), same[0]).otherwise(value)
+
+
 def _core(kind: Column, value: Column) -> Column:
     """What stands for the person: the surname of a name, else the value in lower case."""
     return F.when(kind == "name", F.element_at(F.split(value, " "), -1)).otherwise(F.lower(value))
@@ -69,15 +83,20 @@ def _surrogate(kind: Column, core: Column, attempt: Column, key: str) -> Column:
     return F.when(kind == "mail", mail).when(kind == "ip", octets).when(kind == "name", surname).otherwise(keep_form)
 
 
-def _written(kind: Column, value: Column, surrogate: Column) -> Column:
-    """The surrogate as it stands in the text: names with their title and a given name if there was one."""
-    words = F.split(value, " ")
+def _written(kind: Column, value: Column, person: Column, surrogate: Column) -> Column:
+    """The surrogate as it stands in the text: secrets in their case, names with the title and given name that were there."""
+    words = F.split(person, " ")
     given = F.lit("")
     for (gender, script), names in GIVEN.items():
-        fits = value.rlike(rf"^(?:{MEN if gender == 'man' else WOMEN})\b") & (_script(value) == script)
+        fits = person.rlike(rf"^(?:{MEN if gender == 'man' else WOMEN})\b") & (_script(person) == script)
         choice = F.element_at(F.array(*map(F.lit, names)), (F.pmod(F.xxhash64(surrogate, words[1]), F.lit(len(names))) + 1).cast("int"))
         given = F.when(fits, choice).otherwise(given)
-    return F.when(kind == "name", F.concat_ws(" ", words[0], F.when(F.size(words) > 2, given), surrogate)).otherwise(surrogate)
+    title = F.when(value == person, words[0])
+    name = F.when(F.size(words) == 1, surrogate).otherwise(F.concat_ws(" ", title, F.when(F.size(words) > 2, given), surrogate))
+    cased = F.array_join(F.transform(F.sequence(F.lit(1), F.length(value)), lambda i: F.when(
+        F.substring(value, i, F.lit(1)).rlike("[A-F]"), F.upper(F.substring(surrogate, i, F.lit(1)))).otherwise(
+        F.substring(surrogate, i, F.lit(1)))), "")
+    return F.when(kind == "name", name).when(kind == "secret", cased).otherwise(surrogate)
 
 
 def distinct_surrogates(values: DataFrame, key: str) -> DataFrame:
@@ -101,18 +120,20 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     Null and empty texts stay as they are.
     """
     text = F.col(text_col)
-    found = docs.select(F.col(id_col).alias("_id"), F.xxhash64(text).alias("_key"),
-                        F.posexplode(F.regexp_extract_all(text, F.lit(FOUND), F.lit(0))).alias("at", "value"))
-    found = found.withColumn("kind", _kind(F.col("value")))
+    titled = F.regexp_extract_all(text, F.lit(KINDS[-1][1]), F.lit(0))
+    pattern = F.when(F.size(titled) > 0, F.concat(F.lit(FOUND + "|"), _later_names(titled))).otherwise(FOUND)
+    found = docs.select(F.col(id_col).alias("_id"), F.xxhash64(text).alias("_key"), titled.alias("titled"),
+                        F.posexplode(F.regexp_extract_all(text, pattern, F.lit(0))).alias("at", "value"))
+    found = found.withColumn("kind", _kind(F.col("value"))).withColumn("person", _person(F.col("value"), F.col("titled"))).drop("titled")
     found = stored(found.withColumn("core", _core(F.col("kind"), F.col("value"))), "found")
     surrogates = distinct_surrogates(stored(found.select("kind", "core").distinct(), "values"), key)
     written = found.join(surrogates, ["kind", "core"]).select(
-        "_id", "_key", F.struct("at", _written(F.col("kind"), F.col("value"), F.col("surrogate")).alias("new")).alias("one"))
+        "_id", "_key", F.struct("at", _written(F.col("kind"), F.col("value"), F.col("person"), F.col("surrogate")).alias("new")).alias("one"))
     written = stored(written.groupBy("_id", "_key").agg(F.sort_array(F.collect_set("one")).alias("new")), "written")
     written = written.select(F.col("_id").alias("_of"), F.col("_key"), F.col("new.new").alias("_new"))
     # Always a shuffled join, so that the plan and its needs are the same at every size.
     rows = docs.join(written.hint("merge"), F.col(id_col).eqNullSafe(F.col("_of")) & (F.xxhash64(text) == F.col("_key")), "left")
-    woven = F.array_join(F.transform(F.arrays_zip(F.split(text, FOUND).alias("a"), F.col("_new").alias("b")),
+    woven = F.array_join(F.transform(F.arrays_zip(F.split(text, pattern).alias("a"), F.col("_new").alias("b")),
                                      lambda x: F.concat(x["a"], F.coalesce(x["b"], F.lit("")))), "")
     return rows.withColumn(text_col, F.when(F.col("_new").isNull(), text).otherwise(woven)).withColumn(
         "n_replaced", F.coalesce(F.size("_new"), F.lit(0))).drop("_of", "_key", "_new")

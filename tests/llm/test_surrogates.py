@@ -23,6 +23,15 @@ def test_values_are_replaced_alike_everywhere(spark):
     assert replace_personal_data(spark.createDataFrame([], SCHEMA), "k").count() == 0
 
 
+def test_capital_secrets_and_later_mentions(spark):
+    text = "Mr John Smith came. Smith said TOKEN=AB12CD34EF56AB78CD90 to John Smith, not to Smithson."
+    got = replace_personal_data(spark.createDataFrame([(1, text, "x"), (2, "A Smith forges.", "x")], SCHEMA), "k").collect()
+    got = {r.doc_id: r for r in got}
+    m = re.fullmatch(r"Mr (\w+) (\w+) came\. (\w+) said TOKEN=([0-9A-F]{20}) to (\w+) (\w+), not to Smithson\.", got[1].text)
+    assert m and m[2] == m[3] == m[6] != "Smith" and m[1] == m[5] and m[4] != "AB12CD34EF56AB78CD90"
+    assert got[1].n_replaced == 4 and got[2].text == "A Smith forges."
+
+
 def test_colliding_surrogates_are_drawn_again(spark):
     # A quarter of all values of this form: first draws must collide, with each other and with real values.
     values = spark.createDataFrame([("phone", f"({i:03d})") for i in range(0, 1000, 4)], "kind string, core string")
