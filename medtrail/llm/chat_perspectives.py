@@ -29,7 +29,8 @@ def rotate_perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: s
     end exclusive and including the closing marker.
 
     A dialogue is cut into parts by turn number, ``turns_per_sample`` numbers each,
-    so that a record of any length never has to fit in one row. ``narrators`` keep
+    so that a record of any length never has to fit in one row. Every participant gets
+    all parts, which in order make up the whole dialogue. ``narrators`` keep
     their role and get no sample of their own. Rows that repeat a turn exactly
     count once; different texts under one number follow each other in text order.
     A null text is empty, a null role is the participant ``unknown``. A row without
@@ -47,8 +48,10 @@ def rotate_perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: s
         F.struct(F.col(turn_col).alias("turn"), role.alias("role"), text.alias("text")).alias("said"))
     parts = rows.groupBy("conv_id", "part", "alone").agg(F.sort_array(F.collect_set("said")).alias("said"))
     kept_roles = F.array(*[F.lit(r) for r in narrators]).cast("array<string>")
-    speakers = F.array_except(F.array_distinct(F.col("said.role")), kept_roles)
-    views = parts.withColumn("speaker", F.explode(speakers))
+    # Whoever speaks anywhere in the dialogue gets all its parts, also those in which they are silent.
+    speakers = rows.select(F.col("conv_id").alias("_conv"), F.col("alone").alias("_alone"), F.col("said.role").alias("speaker"))
+    speakers = speakers.where(~F.array_contains(kept_roles, F.col("speaker"))).distinct()
+    views = parts.join(speakers, F.col("conv_id").eqNullSafe(F.col("_conv")) & F.col("alone").eqNullSafe(F.col("_alone")))
 
     own = lambda t: t["role"] == F.col("speaker")
     head = lambda t: F.concat(

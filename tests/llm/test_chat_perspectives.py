@@ -13,12 +13,13 @@ def test_masks_cover_the_speakers_words(spark):
             (1, 3, "ann", None, "x"), (1, 3, "ann", None, "x"), (1, 70, "cat", "Late", "x"), (2, 0, None, "Who?", "x"),
             (None, 0, "ann", "Lost", "x"), (3, None, "bob", "Lost too", "x")]
     got = {(r.conv_id, r.part, r.speaker): r for r in rotate_perspectives(spark.createDataFrame(rows, SCHEMA)).collect()}
-    assert set(got) == {(1, 0, "ann"), (1, 0, "bob"), (1, 1, "cat"), (2, 0, "unknown"), (None, 0, "ann"), (3, None, "bob")}
+    assert set(got) == {*((1, part, who) for part in (0, 1) for who in ("ann", "bob", "cat")), (2, 0, "unknown"), (None, 0, "ann"), (3, None, "bob")}
     ann = got[1, 0, "ann"]
     assert ann.n_turns == 4 and ann.n_own == 2
     assert [ann.rendered[s.start:s.end] for s in ann.mask] == ["Hello" + CLOSE, CLOSE]
     assert "user name=bob" in ann.rendered and "user name=ann" not in ann.rendered
     assert ann.rendered.count(CLOSE) == 4
+    assert got[1, 1, "ann"].n_own == 0 and "user name=cat\nLate" in got[1, 1, "ann"].rendered
     bob = got[1, 0, "bob"]
     assert len(bob.mask) == 1 and bob.rendered.startswith("<|im_start|>system\nBe kind.")
 
