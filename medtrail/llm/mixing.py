@@ -2,7 +2,7 @@
 
 Tokens are summed for each combination of the mixing columns. The sums are then scaled,
 one column after the other, until every column's totals meet their targets (raking).
-The scale of a combination, over the largest scale allowed, is the chance at which its
+The scale of a combination, over the largest scale that was fitted, is the chance at which its
 documents are kept. Everything is a built-in DataFrame operation, and only sums for
 combinations are iterated, never documents.
 """
@@ -84,6 +84,7 @@ def mix_sources(docs: DataFrame, columns: dict[str, Column], id_col: str = "doc_
     goals = {c: tempered_targets(cells, c) if t is None else
              t.select(F.coalesce(F.col(c[5:]).cast("string"), F.lit("\u0000none")).alias(c), "share") for c, t in goals.items()}
     gains = rake(cells, goals, max_gain).drop("tokens").withColumnRenamed("gain", "_gain")
-    kept = rows.join(gains, list(named), "left").withColumn("chance", F.col("_gain") / max_gain)
+    largest = gains.agg(F.max("_gain")).first()[0] or 1.0
+    kept = rows.join(gains, list(named), "left").withColumn("chance", F.col("_gain") / largest)
     return (kept.withColumn("sampled", uniform_draw(seed, F.coalesce(F.col(id_col).cast("string"), F.lit(""))) < F.col("chance"))
             .withColumn("tokens", F.col("_tokens")).drop("_tokens", "_gain", *named))

@@ -23,6 +23,12 @@ def test_gains_match_a_plain_loop(spark):
         assert abs(r.gain * tokens[i, j] / want[i, j] - 1) < 1e-3
 
 
+def test_a_mix_that_meets_its_targets_stays_whole(spark):
+    docs = spark.range(400).selectExpr("id AS doc_id", "IF(id % 4 = 0, 'a', 'b') AS source", "'a b c' AS text")
+    targets = {"source": spark.createDataFrame([("a", 1.0), ("b", 3.0)], "source string, share double")}
+    assert mix_sources(docs, {"source": F.col("source")}, targets=targets).where("sampled").count() == 400
+
+
 def test_sampled_tokens_follow_the_chances(spark):
     docs = spark.range(4000).selectExpr("id AS doc_id", "IF(id % 4 = 0, NULL, 'big') AS source", "'a b c' AS text", "1 AS gain")
     out = mix_sources(docs, {"source": F.col("source")}).cache()
