@@ -36,8 +36,8 @@ def lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near-duplicates."""
-    repeated = stored(near_duplicate_groups(docs).where("NOT kept").select("doc_id").distinct(), "repeated")
+    """The first document of each group of near-duplicates, which share 80% of their shingles or more."""
+    repeated = stored(near_duplicate_groups(docs, min_percent=80).where("NOT kept").select("doc_id").distinct(), "repeated")
     return docs.join(repeated, "doc_id", "left_anti").select(*docs.columns)
 
 

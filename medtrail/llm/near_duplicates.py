@@ -27,11 +27,11 @@ from medtrail.session import python_workers_import
 
 REGISTERS = 256
 MANTISSA_BITS = 10
-# A band key covers 5 filled registers in a row and starts in each of 32 groups of
+# A band key covers some filled registers in a row and starts in each of 32 groups of
 # registers. Sets with a similarity of 0.85 differ in at most 3 of 20 elements, so runs
-# without a difference exist. In sets of a few elements two of them may share a
+# of 5 without a difference exist; at 0.8 they differ in 4 of 20, which leaves runs of 4. In sets of a few elements two of them may share a
 # register, so those add a shorter run from every register.
-BAND_RUN, BAND_GROUP = 5, 8
+BAND_GROUP = 8
 SHORT_RUN, SHORT_SET = 3, 12
 
 # Differences from a hub that an item is looked up by. Linked items that are not linked
@@ -57,8 +57,13 @@ def hyper_registers(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray
     return slots[first], code.astype(np.uint16)
 
 
-def band_keys(slots: np.ndarray, codes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """(text, key) of all band keys: hashes of runs of filled registers, in a circle."""
+def band_run(percent: int) -> int:
+    """Equal registers in a row that sets sharing ``percent`` percent have between two differences."""
+    return max(1, min(5, percent // max(1, 100 - percent)))
+
+
+def band_keys(slots: np.ndarray, codes: np.ndarray, n: int, band: int) -> tuple[np.ndarray, np.ndarray]:
+    """(text, key) of all band keys: hashes of runs of ``band`` filled registers, in a circle."""
     starts = np.searchsorted(slots, np.arange(n + 1) * REGISTERS)
     text, group = slots // REGISTERS, slots // BAND_GROUP
     filled = np.diff(starts)[text]
@@ -66,7 +71,7 @@ def band_keys(slots: np.ndarray, codes: np.ndarray, n: int) -> tuple[np.ndarray,
     opens = np.ones(len(slots), bool)
     opens[1:] = group[1:] != group[:-1]
     texts, keys = [], []
-    for run, chosen in ((BAND_RUN, opens), (SHORT_RUN, filled <= SHORT_SET)):
+    for run, chosen in ((band, opens), (min(SHORT_RUN, band), filled <= SHORT_SET)):
         at = np.flatnonzero(chosen)
         begin, around = starts[text[at]], filled[at]
         key = np.full(len(at), run, np.uint64)
@@ -98,7 +103,7 @@ def _int64(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64) if values.dtype == np.uint64 else values.astype(np.int64))
 
 
-def _signatures(width: int):
+def _signatures(width: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
@@ -107,7 +112,7 @@ def _signatures(width: int):
                 slots, codes = hyper_registers(values, offsets)
                 table = np.zeros(n * REGISTERS, np.uint16)
                 table[slots] = codes
-                text, keys = band_keys(slots, codes, n)
+                text, keys = band_keys(slots, codes, n, band_run(percent))
                 keys = keys[np.argsort(text, kind="stable")]
                 ends = np.concatenate(([0], np.cumsum(np.bincount(text, minlength=n))))
                 sums = []
@@ -199,7 +204,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     spark = docs.sparkSession
     python_workers_import(spark)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    signatures = stored(texts.mapInArrow(_signatures(width), SIGNATURE), "signatures")
+    signatures = stored(texts.mapInArrow(_signatures(width, min_percent), SIGNATURE), "signatures")
     same = ["n_shingles", "set_a", "set_b"]
     classes = stored(signatures.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("item"))
                      .where("item IS NOT NULL"), "classes")

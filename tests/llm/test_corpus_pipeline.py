@@ -19,3 +19,10 @@ def test_every_stage_keeps_its_promise(spark, sf001):
     ids = {r.doc_id for r in docs.select("doc_id").collect()}
     samples = corpus_pipeline.STAGES[-1][1](spark, docs, sf001).collect()
     assert {r.doc_id for r in samples} == ids and all(r.pieces for r in samples)
+
+
+def test_copies_that_share_four_fifths_go(spark):
+    words = [f"w{i}" for i in range(104)]
+    copy = words[:-10] + [f"x{i}" for i in range(10)]  # 90 of 110 shingles are shared
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(copy)), (3, "else")], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.near_duplicates(spark, docs, "").collect()} == {1, 3}
