@@ -60,6 +60,13 @@ def _core(kind: Column, value: Column) -> Column:
     return F.when(kind == "name", F.element_at(F.split(value, " "), -1)).otherwise(F.lower(value))
 
 
+def _given_kind(kind: Column, person: Column) -> Column:
+    """Given names are a kind of their own for each gender and surname, so that namesakes stay apart; null without one."""
+    words = F.split(person, " ")
+    gender = F.when(person.rlike(rf"^(?:{MEN})\b"), "man").otherwise("woman")
+    return F.when((kind == "name") & (F.size(words) > 2), F.concat_ws(" ", F.lit("given"), gender, F.element_at(words, -1)))
+
+
 def _script(value: Column) -> Column:
     return F.when(value.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
 
@@ -79,20 +86,22 @@ def _surrogate(kind: Column, core: Column, attempt: Column, key: str) -> Column:
         F.element_at(F.array(*map(F.lit, words)), F.conv(F.substring(code, i, 1), 16, 10).cast("int") + 1) for i in range(1, 6)]))
         for s, words in SYLLABLES.items()}
     surname = F.when(_script(core) == "cyrillic", syllables["cyrillic"]).otherwise(syllables["latin"])
+    # Each further attempt adds a syllable, so there are always enough given names.
+    given = F.lit(None).cast("string")
+    for (gender, script), names in GIVEN.items():
+        choice = F.element_at(F.array(*map(F.lit, names)), F.conv(F.substring(code, 7, 4), 16, 10).cast("int") % len(names) + 1)
+        given = F.when(kind.startswith(f"given {gender} ") & (_script(core) == script), F.concat(
+            choice, F.lower(F.substring(surname, F.lit(1), 2 * attempt)))).otherwise(given)
     mail = F.concat(F.translate(F.substring(code, 1, 14), HEX, "bcdfghjklmnprstv"), F.lit("@example.org"))
-    return F.when(kind == "mail", mail).when(kind == "ip", octets).when(kind == "name", surname).otherwise(keep_form)
+    return F.when(kind == "mail", mail).when(kind == "ip", octets).when(kind == "name", surname).when(
+        kind.startswith("given "), given).otherwise(keep_form)
 
 
-def _written(kind: Column, value: Column, person: Column, surrogate: Column) -> Column:
+def _written(kind: Column, value: Column, person: Column, given: Column, surrogate: Column) -> Column:
     """The surrogate as it stands in the text: secrets in their case, names with the title and given name that were there."""
     words = F.split(person, " ")
-    given = F.lit("")
-    for (gender, script), names in GIVEN.items():
-        fits = person.rlike(rf"^(?:{MEN if gender == 'man' else WOMEN})\b") & (_script(person) == script)
-        choice = F.element_at(F.array(*map(F.lit, names)), (F.pmod(F.xxhash64(surrogate, words[1]), F.lit(len(names))) + 1).cast("int"))
-        given = F.when(fits, choice).otherwise(given)
     title = F.when(value == person, words[0])
-    name = F.when(F.size(words) == 1, surrogate).otherwise(F.concat_ws(" ", title, F.when(F.size(words) > 2, given), surrogate))
+    name = F.when(F.size(words) == 1, surrogate).otherwise(F.concat_ws(" ", title, given, surrogate))
     cased = F.array_join(F.transform(F.sequence(F.lit(1), F.length(value)), lambda i: F.when(
         F.substring(value, i, F.lit(1)).rlike("[A-F]"), F.upper(F.substring(surrogate, i, F.lit(1)))).otherwise(
         F.substring(surrogate, i, F.lit(1)))), "")
@@ -125,10 +134,15 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     found = docs.select(F.col(id_col).alias("_id"), F.xxhash64(text).alias("_key"), titled.alias("titled"),
                         F.posexplode(F.regexp_extract_all(text, pattern, F.lit(0))).alias("at", "value"))
     found = found.withColumn("kind", _kind(F.col("value"))).withColumn("person", _person(F.col("value"), F.col("titled"))).drop("titled")
-    found = stored(found.withColumn("core", _core(F.col("kind"), F.col("value"))), "found")
-    surrogates = distinct_surrogates(stored(found.select("kind", "core").distinct(), "values"), key)
-    written = found.join(surrogates, ["kind", "core"]).select(
-        "_id", "_key", F.struct("at", _written(F.col("kind"), F.col("value"), F.col("person"), F.col("surrogate")).alias("new")).alias("one"))
+    found = stored(found.withColumns({
+        "core": _core(F.col("kind"), F.col("value")), "given_kind": _given_kind(F.col("kind"), F.col("person")),
+        "given": F.get(F.split("person", " "), F.lit(1))}), "found")
+    givens = found.where("given_kind IS NOT NULL").select("given_kind", "given")
+    surrogates = distinct_surrogates(stored(found.select("kind", "core").union(givens).distinct(), "values"), key)
+    new_givens = surrogates.where("kind LIKE 'given %'").select(
+        F.col("kind").alias("given_kind"), F.col("core").alias("given"), F.col("surrogate").alias("new_given"))
+    written = found.join(surrogates, ["kind", "core"]).join(new_givens, ["given_kind", "given"], "left").select(
+        "_id", "_key", F.struct("at", _written(F.col("kind"), F.col("value"), F.col("person"), F.col("new_given"), F.col("surrogate")).alias("new")).alias("one"))
     written = stored(written.groupBy("_id", "_key").agg(F.sort_array(F.collect_set("one")).alias("new")), "written")
     written = written.select(F.col("_id").alias("_of"), F.col("_key"), F.col("new.new").alias("_new"))
     # Always a shuffled join, so that the plan and its needs are the same at every size.

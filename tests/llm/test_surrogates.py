@@ -32,6 +32,13 @@ def test_capital_secrets_and_later_mentions(spark):
     assert got[1].n_replaced == 4 and got[2].text == "A Smith forges."
 
 
+def test_namesakes_stay_apart(spark):
+    people = [f"Mr {chr(65 + i)}len Smith" for i in range(20)]
+    docs = spark.createDataFrame([(i, name, "x") for i, name in enumerate(people)], SCHEMA)
+    got = {r.text for r in replace_personal_data(docs, "k").collect()}
+    assert len(got) == 20 and len({name.split()[2] for name in got}) == 1
+
+
 def test_colliding_surrogates_are_drawn_again(spark):
     # A quarter of all values of this form: first draws must collide, with each other and with real values.
     values = spark.createDataFrame([("phone", f"({i:03d})") for i in range(0, 1000, 4)], "kind string, core string")
