@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from medtrail.llm.chat_perspectives import rotate_perspectives
 from medtrail.llm.license_scan import scan_licenses
 from medtrail.llm.line_dedup import drop_repeated_lines
+from medtrail.llm.main_text import extract_main_text
 from medtrail.llm.mixing import mix_sources, topic_of
 from medtrail.llm.near_duplicates import near_duplicate_groups
 from medtrail.llm.quality_rules import fit_quality_rules, score_quality
 from medtrail.llm.segment_sampling import sample_segmentations
 from medtrail.llm.surrogates import replace_personal_data
+from medtrail.llm.token_alignment import align_tokenizers
 from medtrail.llm.top_k import top_inner_products
 from medtrail.llm.vector_duplicates import vector_groups
 from medtrail.session import read_table
@@ -78,3 +80,19 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     columns = {"source": F.col("source"), "lang": F.col("lang"), "topic": topic_of(F.col("text"))}
     return mix_sources(read_table(spark, sf_dir, "documents"), columns).select(
         "doc_id", "source", "lang", topic_of(F.col("text")).alias("topic"), "tokens", "chance", "sampled")
+
+
+def article_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    texts = extract_main_text(read_table(spark, sf_dir, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def token_links(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary line up in every document.
+
+    The groups of a document are given by their checksum, which is empty for one without tokens.
+    """
+    checksum = lambda groups: F.when(groups == "", groups).otherwise(F.sha2(groups, 256))
+    documents, _ = align_tokenizers(read_table(spark, sf_dir, "documents"), keep=checksum)
+    return documents.withColumnRenamed("groups", "groups_sha256")
