@@ -81,7 +81,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     The earliest place of a line, by document id and position, stays. A line goes when an
     earlier line is equal or, from ``min_words`` words on, alike but for one word. Blank
     lines stay and null texts stay null. Rows with one id and equal text are one document
-    and keep the same lines. A text that loses all its lines is empty.
+    and keep the same lines. A text that loses all its lines is empty. A column ``n_removed`` of
+    ``docs`` is replaced.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     lines = stored(_lines(texts, min_words), "lines")
@@ -106,14 +107,14 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     gone = F.coalesce("alike", F.lit(False)) | (place != F.col("first"))
     marked = lines.join(fate, LINE).where(gone).select("doc_id", "doc_key", "pos")
     marked = stored(marked.groupBy("doc_id", "doc_key").agg(F.sort_array(F.collect_set("pos")).alias("gone")), "gone")
-    marked = marked.select(F.col("doc_id").alias("_id"), F.col("doc_key").alias("_key"), "gone")
+    marked = marked.select(F.col("doc_id").alias("_dedup_id"), F.col("doc_key").alias("_dedup_key"), F.col("gone").alias("_dedup_gone"))
     text = F.col(text_col)
-    joined = docs.join(marked, F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_key")), "left")
+    joined = docs.join(marked, F.col(id_col).eqNullSafe(F.col("_dedup_id")) & (F.xxhash64(text) == F.col("_dedup_key")), "left")
     # The split is a column of its own, so that it runs once a text and not once a kept run of lines.
-    joined = joined.withColumn("_lines", F.when(F.col("gone").isNotNull(), F.split(text, "\n")))
-    left = _without(F.col("_lines"), F.col("gone"))
-    return joined.withColumn(text_col, F.when(F.col("gone").isNull(), text).otherwise(left)).withColumn(
-        "n_removed", F.coalesce(F.size("gone"), F.lit(0))).drop("_id", "_key", "gone", "_lines")
+    joined = joined.withColumn("_dedup_lines", F.when(F.col("_dedup_gone").isNotNull(), F.split(text, "\n")))
+    left = _without(F.col("_dedup_lines"), F.col("_dedup_gone"))
+    return joined.withColumn(text_col, F.when(F.col("_dedup_gone").isNull(), text).otherwise(left)).withColumn(
+        "n_removed", F.coalesce(F.size("_dedup_gone"), F.lit(0))).drop("_dedup_id", "_dedup_key", "_dedup_gone", "_dedup_lines")
 
 
 def _without(lines: Column, gone: Column) -> Column:

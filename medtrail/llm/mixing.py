@@ -9,6 +9,8 @@ combinations are iterated, never documents.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,29 +44,33 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], max_gain: float = 3.0,
     ``cells`` has one row for each combination of the target columns and its ``tokens``.
     Each target has the column and a ``share``; shares are relative and count among the
     values that occur. A value without a share gets none. Gains stop at ``max_gain``, and
-    fitting ends when every total is within ``tolerance`` of its target or no longer moves.
+    fitting ends when every total is within ``tolerance`` of its target or no longer moves. If
+    totals still miss their targets then, a warning says by how much.
     """
     total = cells.agg(F.sum("tokens")).first()[0] or 0
-    goals = {}
+    goals = {column: f"goal_{i}" for i, column in enumerate(targets)}
     for column, wanted in targets.items():
         present = cells.select(column).distinct().join(wanted.groupBy(column).agg(F.sum("share").alias("share")), column, "left")
         whole = present.agg(F.sum("share")).first()[0] or 1.0
-        goals[column] = stored(present.select(column, (F.coalesce("share", F.lit(0.0)) / whole * total).alias("goal")), "goals")
-    cells = stored(cells.withColumn("gain", F.lit(1.0)), "cells")
+        goal = present.select(column, (F.coalesce("share", F.lit(0.0)) / whole * total).alias(goals[column]))
+        cells = stored(cells.join(goal, column), "cells")
+    cells, missed = cells.withColumn("gain", F.lit(1.0)), 0.0
     for _ in range(max_rounds):
-        before = F.col("gain")
-        fitted = cells.withColumn("was", before)
+        cells = cells.withColumns({"was": F.col("gain"), "missed": F.lit(0.0)})
         for column, goal in goals.items():
-            factor = (fitted.groupBy(column).agg(F.sum(F.col("tokens") * F.col("gain")).alias("now")).join(goal, column)
-                      .select(column, F.when(F.col("now") > 0, F.col("goal") / F.col("now")).otherwise(0.0).alias("factor")))
-            fitted = fitted.join(factor, column).withColumn(
-                "gain", F.least(F.col("gain") * F.col("factor"), F.lit(max_gain))).drop("factor")
-        cells = stored(fitted, "cells")
-        moved = cells.agg(F.max(F.abs(F.col("gain") - F.col("was")) / F.greatest("was", F.lit(1e-9)))).first()[0]
-        cells = cells.drop("was")
+            # One small plan a column: a plan over all columns would read the cells again for each use.
+            now = F.sum(F.col("tokens") * F.col("gain"))
+            factor = cells.groupBy(column).agg(F.when(now > 0, F.max(goal) / now).otherwise(0.0).alias("factor"))
+            off = F.when(F.col("factor") > 0, F.abs(F.col("factor") - 1)).otherwise(0.0)
+            cells = stored(cells.join(factor.hint("merge"), column).withColumns({
+                "gain": F.least(F.col("gain") * F.col("factor"), F.lit(max_gain)), "missed": F.greatest("missed", off)}).drop("factor"), "cells")
+        moved, missed = cells.agg(F.max(F.abs(F.col("gain") - F.col("was")) / F.greatest("was", F.lit(1e-9))), F.max("missed")).first()
+        cells, missed = cells.drop("was", "missed"), missed or 0.0
         if moved is None or moved < tolerance:
             break
-    return cells
+    if missed > 10 * tolerance:
+        warnings.warn(f"the mix misses its targets by up to {missed:.1%}", stacklevel=2)
+    return cells.drop(*goals.values())
 
 
 def mix_sources(docs: DataFrame, columns: dict[str, Column], id_col: str = "doc_id", text_col: str = "text",
@@ -74,7 +80,8 @@ def mix_sources(docs: DataFrame, columns: dict[str, Column], id_col: str = "doc_
     ``columns`` names the mixing columns and how to compute them; without ``targets`` each
     is flattened by :func:`tempered_targets`. A null value is a value of its own. Tokens are
     words parted by spaces, at least one a document, so empty texts are sampled too. The
-    draw depends on the id alone: repeated rows are kept or left together.
+    draw depends on the id alone: repeated rows are kept or left together. Columns of ``docs``
+    named like a result are replaced by it.
     """
     words = F.greatest(F.size(F.split(F.coalesce(F.col(text_col), F.lit("")), " ")), F.lit(1)).cast("long")
     named = {f"_mix_{name}": F.coalesce(column.cast("string"), F.lit("\u0000none")) for name, column in columns.items()}

@@ -32,7 +32,7 @@ class QualityModel:
 
 
 def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with a struct ``statistics`` of each whole text; null counts as empty.
+    """``docs`` with a struct ``_statistics`` of each whole text; null counts as empty.
 
     Shares are per character or per word, so they do not grow with the text.
     """
@@ -49,7 +49,7 @@ def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
         share(r"[0-9]").alias("digits"),
         share(r"[.!?](?=\s|$)").alias("sentence_ends"),
         share(r"\n").alias("line_breaks"))
-    return counted.withColumn("statistics", statistics).drop("_text", "_words")
+    return counted.withColumn("_statistics", statistics).drop("_text", "_words")
 
 
 def _paths(tree: str, names: list[str]) -> set[tuple[Condition, ...]]:
@@ -67,7 +67,7 @@ def _paths(tree: str, names: list[str]) -> set[tuple[Condition, ...]]:
 def _holds(rule: tuple[Condition, ...]) -> Column:
     out = F.lit(True)
     for name, side, bound in rule:
-        value = F.col("statistics")[name]
+        value = F.col("_statistics")[name]
         out = out & (value <= bound if side == "<=" else value > bound)
     return out
 
@@ -89,14 +89,14 @@ def fit_quality_rules(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
     texts = docs.select(F.col(id_col).alias("_key"), F.col(text_col).alias("_body"))
     # The labelled ids are few by the bound above, so the texts need no shuffle.
     sample = text_statistics(texts.join(F.broadcast(chosen), F.col("_key") == F.col("_id")), "_body")
-    sample = stored(sample.select("label", "statistics"), "sample")
+    sample = stored(sample.select("label", "_statistics"), "sample")
     count, good = sample.agg(F.count("*"), F.sum("label")).first()
     if not count or good in (0.0, float(count)):
         return QualityModel(0.0 if not count else 20.0 if good else -20.0, ())
 
-    names = sample.schema["statistics"].dataType.names
+    names = sample.schema["_statistics"].dataType.names
     vectors = VectorAssembler(inputCols=names, outputCol="features").transform(
-        sample.select("label", "statistics.*")).select("label", "features").coalesce(4).cache()
+        sample.select("label", "_statistics.*")).select("label", "features").coalesce(4).cache()
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, featureSubsetStrategy="onethird").fit(vectors)
     vectors.unpersist()
     rules = sorted(set().union(*(_paths(tree.toDebugString, names) for tree in forest.trees)))
@@ -112,7 +112,7 @@ def fit_quality_rules(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
 
 
 def quality_score(model: QualityModel) -> Column:
-    """The score in 0..1 as a column over ``statistics``."""
+    """The score in 0..1 as a column over ``_statistics``."""
     total = F.lit(model.intercept)
     for rule, weight in model.rules:
         total = total + F.when(_holds(rule), F.lit(weight)).otherwise(F.lit(0.0))
@@ -120,6 +120,10 @@ def quality_score(model: QualityModel) -> Column:
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``quality_score``, higher for better texts. Empty texts are scored too."""
+    """``docs`` with ``quality_score``, higher for better texts. Empty texts are scored too.
+
+    Store the result before filtering on the score: Spark otherwise copies the statistics
+    of the text into every rule of the filter. A column of this name is replaced.
+    """
     scored = text_statistics(docs, text_col).withColumn("quality_score", quality_score(model))
-    return scored.drop("statistics")
+    return scored.drop("_statistics")
