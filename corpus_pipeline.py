@@ -7,6 +7,10 @@ Each stage takes (spark, docs, sf_dir) and gives the next one its documents:
 3. ``near_duplicates``: one document of each group of near-duplicates stays.
 4. ``mix``: documents are drawn so that sources, languages and topics have flatter shares.
 5. ``pieces``: every document as two sampled segmentations into piece ids.
+
+A null or empty text is scored like any other, so the rules decide whether it stays. Repeated
+rows share one fate in every stage. Empty tables give empty results. Further columns stay as they are, whatever
+their names, except ``n_removed``, which is in use.
 """
 
 from __future__ import annotations
@@ -26,7 +30,9 @@ from medtrail.session import read_table
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a quality score of at least one half."""
     model = fit_quality_rules(docs, read_table(spark, sf_dir, "labels"))
-    return score_quality(docs, model).where("quality_score >= 0.5").select(*docs.columns)
+    # Stored before the filter, or Spark computes the text's statistics anew for each rule.
+    scored = stored(score_quality(docs.select(F.struct("*").alias("_row")), model, "_row.text"), "scored")
+    return scored.where("quality_score >= 0.5").select("_row.*")
 
 
 def lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,8 +49,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A sample with flatter shares of sources, languages and topics."""
-    columns = {"source": F.col("source"), "lang": F.col("lang"), "topic": topic_of(F.col("text"))}
-    return mix_sources(docs, columns).where("sampled").select(*docs.columns)
+    rows = docs.select("doc_id", "text", F.struct("*").alias("_row"))
+    columns = {"source": F.col("_row.source"), "lang": F.col("_row.lang"), "topic": topic_of(F.col("text"))}
+    return mix_sources(rows, columns).where("sampled").select("_row.*")
 
 
 def pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
