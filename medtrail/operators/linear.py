@@ -24,19 +24,33 @@ from pyspark.sql import types as T
 from medtrail.functions.expressions import sigmoid, uniform_draw
 from medtrail.session import python_workers_import
 
-class _Pass:
+
+class SgdPass:
     """One in-order SGD pass over rows as they arrive; only the weights are held."""
 
     def __init__(self, eta: float, mu: float):
         self.eta, self.decay = eta, 1.0 - 2.0 * eta * mu
         self.scale, self.v, self.seen = 1.0, np.zeros(1024), np.zeros(1024, bool)
 
-    def step(self, ids: np.ndarray, vals: np.ndarray, y: float) -> None:
+    def _reach(self, ids: np.ndarray) -> None:
         if len(ids) and (top := int(ids.max())) >= len(self.v):
             more = max(top + 1, 2 * len(self.v)) - len(self.v)
             self.v, self.seen = np.append(self.v, np.zeros(more)), np.append(self.seen, np.zeros(more, bool))
+
+    def start(self, ids: np.ndarray, weights: np.ndarray) -> None:
+        """Take over weights learned earlier."""
+        self._reach(ids)
+        self.v[ids], self.seen[ids] = weights / self.scale, True
+
+    def probability(self, ids: np.ndarray, vals: np.ndarray) -> float:
+        """The chance of label 1 by what has been learned so far."""
+        self._reach(ids)
         z = self.scale * float(np.dot(self.v[ids], vals)) if len(ids) else 0.0
-        p = 1.0 / (1.0 + math.exp(-z)) if z >= 0 else math.exp(z) / (1.0 + math.exp(z))
+        return 1.0 / (1.0 + math.exp(-z)) if z >= 0 else math.exp(z) / (1.0 + math.exp(z))
+
+    def step(self, ids: np.ndarray, vals: np.ndarray, y: float) -> float:
+        """Learn from one row. Returns the probability it had before."""
+        p = self.probability(ids, vals)
         self.scale *= self.decay
         if abs(self.scale) < 1e-150:
             self.v *= self.scale
@@ -44,6 +58,7 @@ class _Pass:
         if len(ids):
             np.add.at(self.v, ids, self.eta * (y - p) * vals / self.scale)
             self.seen[ids] = True
+        return p
 
     def weights(self) -> tuple[np.ndarray, np.ndarray]:
         touched = np.flatnonzero(self.seen)
@@ -92,7 +107,7 @@ def sgd_logistic(samples: DataFrame, eta: float = 0.01, mu: float = 0.0, epochs:
                 if place != current:
                     if run is not None:
                         yield result()
-                    current, run = place, _Pass(eta, mu)
+                    current, run = place, SgdPass(eta, mu)
                 run.step(np.asarray(ids, dtype=np.int64), np.asarray(vals, dtype=np.float64), y)
         if run is not None:
             yield result()

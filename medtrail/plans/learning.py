@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medtrail.operators import classify, cohorts, features, linear, metrics, sampling
+from medtrail.operators.similar import similar_rows
 from medtrail.plans.common import output_dir, tables
 from medtrail.plans.mortality import count_samples, mortality_count_samples
 from medtrail.session import read_table
 from medtrail.sources.files import parse_svmlight
 from medtrail.sources.sinks import export_predictions, load_models, save_models, write_svmlight
+from medtrail.streaming.risk_feedback import learn_from_stream, scored_lines
 
 LINE_KEY = "line_id"
 LINE_ORDER = ["_file", "_row"]
@@ -188,6 +190,12 @@ def mortality_ensemble_end_to_end(spark: SparkSession, data_dir: str, out_dir: s
                                  "models int, test_rows bigint, positives bigint, auc double")
 
 
+def _new_patient_rows(holdout: DataFrame, feature_map: DataFrame, maxima: DataFrame) -> DataFrame:
+    """Sparse rows of new patients: mixed features, scaled by the training maxima."""
+    aggregated = features.encode_features(features.mixed_features(holdout), feature_map)
+    return features.sparse_rows(features.max_normalize(aggregated, maxima, "feature_id"))
+
+
 def score_new_patients(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train on labelled mixed samples, featurise hold-out patients with the training maxima, predict.
 
@@ -198,9 +206,7 @@ def score_new_patients(spark: SparkSession, data_dir: str, out_dir: str | None =
     base = output_dir(spark, out_dir, "score_new_patients")
     built = features.mixed_samples(events, mortality, feature_map)
     train = built["samples"].cache()
-    aggregated = features.encode_features(features.mixed_features(holdout), feature_map)
-    scaled = features.max_normalize(aggregated, built["maxima"], "feature_id")
-    rows = features.sparse_rows(scaled)
+    rows = _new_patient_rows(holdout, feature_map, built["maxima"])
     patients = holdout.select("patient_id").distinct()
     new = (patients.join(rows, "patient_id", "left")
            .select("patient_id", F.coalesce("features", F.array().cast(rows.schema["features"].dataType))
@@ -211,6 +217,35 @@ def score_new_patients(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.schema("patient_id bigint, label int").option("header", True).csv(base + "/predictions")
 
 
+def similar_patients(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` labelled patients with the most similar records to each new patient, and whether they died."""
+    events, mortality, feature_map, holdout = tables(
+        spark, data_dir, "patient_events", "mortality", "feature_map", "holdout_events")
+    built = features.mixed_samples(events, mortality, feature_map)
+    # Written once: the rows are counted and packed for the search, and the labels are joined later.
+    base = output_dir(spark, None, "similar_patients")
+    built["samples"].write.parquet(base + "/labelled")
+    _new_patient_rows(holdout, feature_map, built["maxima"]).write.parquet(base + "/new")
+    built["aggregated"].unpersist()
+    labelled = spark.read.parquet(base + "/labelled")
+    nearest = similar_rows(spark.read.parquet(base + "/new"), labelled, k)
+    outcome = labelled.select(F.col("patient_id").alias("neighbour_id"), "label")
+    return nearest.join(outcome, "neighbour_id").select("patient_id", "rank", "neighbour_id", "similarity", "label")
+
+
+def online_risk_feedback(spark: SparkSession, data_dir: str, out_dir: str | None = None, eta: float = 0.01,
+                         mu: float = 0.0) -> DataFrame:
+    """Score each line of ``sample_lines`` as it streams in, then learn from its label.
+
+    With the ``out_dir`` of an earlier run, only lines that have arrived since are taken.
+    """
+    base = output_dir(spark, out_dir, "risk_feedback")
+    # A stream takes folders or patterns; this pattern fits a table that is a single file as well.
+    lines = spark.readStream.schema("line string").parquet(f"{data_dir.rstrip('/')}/sample_lines.parque[t]")
+    learn_from_stream(lines, base, eta, mu).awaitTermination()
+    return scored_lines(spark, base)
+
+
 def holdout_accuracy(spark: SparkSession, data_dir: str, test: float = 0.2, seed: int = SEED) -> DataFrame:
     """Accuracy of the new-patient recipe on a seeded patient hold-out of the labelled tables.
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from medtrail.operators import cohorts, features, stats
+from medtrail.operators import audit, cohorts, features, stats, survival
 from medtrail.plans.common import output_dir, tables
 from medtrail.sources.schemas import FEATURE_MAP_SCHEMA
 from medtrail.sources.sinks import write_delimited, write_svmlight
@@ -374,3 +374,45 @@ def mortality_mixed_samples(spark: SparkSession, data_dir: str, out_dir: str | N
     stored = spark.read.parquet(base + "/samples")
     write_svmlight(stored, base + "/svmlight", precision)
     return stored
+
+
+SURVIVAL_BY_DIAGNOSIS_SQL = _with(_DEAD, _LAST) + """,
+first_day AS (SELECT patient_id, event_id, min(event_date) AS start FROM patient_events
+              WHERE starts_with(event_id, 'DIAG') GROUP BY patient_id, event_id),
+followed AS (SELECT f.event_id, CAST(coalesce(d.death_date, l.last_event) - f.start AS INTEGER) AS days,
+                    CAST(d.patient_id IS NOT NULL AS INTEGER) AS died
+             FROM first_day f JOIN last_day l ON f.patient_id = l.patient_id LEFT JOIN dead d ON f.patient_id = d.patient_id),
+daily AS (SELECT event_id, days, sum(died) AS deaths, sum(count(*)) OVER (PARTITION BY event_id ORDER BY days DESC) AS at_risk
+          FROM followed WHERE days >= 0 GROUP BY event_id, days)
+SELECT event_id, days, CAST(at_risk AS BIGINT) AS at_risk, CAST(deaths AS BIGINT) AS deaths,
+       product(1 - deaths / at_risk) OVER (PARTITION BY event_id ORDER BY days) AS survival
+FROM daily WHERE deaths > 0"""
+
+EVENT_AUDIT_SQL = _with(_DEAD) + """,
+numbered AS (SELECT *, row_number() OVER (PARTITION BY patient_id, event_id, event_description, event_date, value) AS copy
+             FROM patient_events),
+tested AS (SELECT e.patient_id,
+                  NOT regexp_matches(e.event_id, '^(DIAG|DRUG|LAB)') AS unknown_category,
+                  value IS NULL OR isnan(value) AS missing_value,
+                  regexp_matches(e.event_id, '^(DIAG|DRUG)') AND value IS NOT NULL AND NOT isnan(value) AND value <> 1 AS unexpected_value,
+                  coalesce(event_date > death_date, false) AS after_death,
+                  e.event_id NOT IN (SELECT feature FROM feature_map) AS unmapped_code,
+                  copy > 1 AS repeated_row
+           FROM numbered e LEFT JOIN dead d ON e.patient_id = d.patient_id)
+""" + " UNION ALL ".join(
+    f"SELECT '{rule}' AS rule, count(*) FILTER (WHERE {rule}) AS event_rows, "
+    f"count(DISTINCT patient_id) FILTER (WHERE {rule}) AS patients, "
+    f"coalesce(count(*) FILTER (WHERE {rule}) / nullif(count(*), 0), 0) AS share FROM tested" for rule in audit.RULES)
+
+
+def survival_by_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How survival falls with the days since a patient's first diagnosis of each code."""
+    return survival.survival_curves(survival.follow_up(*_events(spark, data_dir)))
+
+
+def event_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rows and patients that break each rule on raw events. The offending events are written with their rules."""
+    events, mortality, feature_map = tables(spark, data_dir, "patient_events", "mortality", "feature_map")
+    base = output_dir(spark, out_dir, "event_audit")
+    audit.offending_events(events, mortality, feature_map).write.mode("errorifexists").parquet(base + "/offending_events")
+    return audit.audit_counts(spark.read.parquet(base + "/offending_events"), events.count())

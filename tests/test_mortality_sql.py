@@ -23,6 +23,7 @@ CASES = [
     ("sparse_rows", M.SPARSE_ROWS_SQL),
     ("cohort_event_statistics", M.COHORT_EVENT_STATISTICS_SQL),
     ("top_event_codes", M.TOP_EVENT_CODES_SQL),
+    ("survival_by_diagnosis", M.SURVIVAL_BY_DIAGNOSIS_SQL),
 ]
 
 STORING = [
@@ -31,6 +32,7 @@ STORING = [
     ("mortality_count_samples", M.MORTALITY_COUNT_SAMPLES_SQL),
     ("mortality_mixed_samples", M.MORTALITY_MIXED_SAMPLES_SQL),
     ("write_svmlight_samples", M.WRITE_SVMLIGHT_SAMPLES_SQL),
+    ("event_audit", M.EVENT_AUDIT_SQL),
 ]
 
 
