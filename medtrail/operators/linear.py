@@ -17,12 +17,13 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from medtrail.functions.expressions import sigmoid, uniform_draw
-from medtrail.session import python_workers_import
+from medtrail.session import checkpointed, python_workers_import
 
 
 class SgdPass:
@@ -67,8 +68,8 @@ class SgdPass:
 
 def sgd_logistic(samples: DataFrame, eta: float = 0.01, mu: float = 0.0, epochs: int = 1,
                  order_by: list[str] | None = None, key: str = "patient_id", n_shards: int = 1,
-                 seed: int = 7, group_by: list[str] | None = None) -> DataFrame:
-    """Logistic regression without intercept by SGD from zero weights.
+                 seed: int = 7, group_by: list[str] | None = None, start: DataFrame | None = None) -> DataFrame:
+    """Logistic regression without intercept by SGD, from zero weights or from those of ``start``.
 
     ``samples`` has ``label`` (0/1), ``features`` (array of (feature_id,
     value)), ``key`` (the shard draw) and the ``order_by`` columns (the visit
@@ -88,6 +89,11 @@ def sgd_logistic(samples: DataFrame, eta: float = 0.01, mu: float = 0.0, epochs:
         F.transform("features", lambda s: s["value"]).alias("_vals"))
     prepared = prepared.withColumn("_epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
     unit = [*groups, "_shard"]
+    if start is not None:
+        # Earlier weights reach every shard as rows without a label, ahead of its samples.
+        known = start.select(*groups, "feature_id", "weight", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))).alias("_shard"))
+        known = known.select(*groups, "_shard", F.array("feature_id").alias("_ids"), F.array("weight").alias("_vals"), F.lit(0).alias("_epoch"))
+        prepared = prepared.withColumn("_shard", F.col("_shard").cast("int")).unionByName(known, allowMissingColumns=True)
     arranged = prepared.repartition(*unit).sortWithinPartitions(*unit, "_epoch", *order).select(*unit, "_y", "_ids", "_vals")
     out_schema = T.StructType([f for f in prepared.schema.fields if f.name in groups] + [
         T.StructField("feature_id", T.IntegerType()), T.StructField("weight", T.DoubleType())])
@@ -108,7 +114,11 @@ def sgd_logistic(samples: DataFrame, eta: float = 0.01, mu: float = 0.0, epochs:
                     if run is not None:
                         yield result()
                     current, run = place, SgdPass(eta, mu)
-                run.step(np.asarray(ids, dtype=np.int64), np.asarray(vals, dtype=np.float64), y)
+                ids, vals = np.asarray(ids, dtype=np.int64), np.asarray(vals, dtype=np.float64)
+                if y == y:
+                    run.step(ids, vals, y)
+                else:
+                    run.start(ids, vals)
         if run is not None:
             yield result()
 
@@ -118,19 +128,36 @@ def sgd_logistic(samples: DataFrame, eta: float = 0.01, mu: float = 0.0, epochs:
             .agg((F.sum("weight") / F.lit(float(n_shards))).alias("weight")))
 
 
+def sgd_averaged(samples: DataFrame, rounds: int, n_shards: int, **options) -> DataFrame:
+    """Logistic regression by SGD on ``n_shards`` tasks at once, as good as one sequential pass.
+
+    A single average over many shards learns too little, because each shard sees few rows.
+    Here every round is a pass over all samples, and all shards start it from the mean
+    weights of the last round. ``rounds`` near ``n_shards`` gives each shard as many steps
+    as a sequential pass has. ``options`` are those of :func:`sgd_logistic`.
+    """
+    samples = samples.where(F.col("label").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    weights = None
+    for _ in range(rounds):
+        weights = checkpointed(sgd_logistic(samples, n_shards=n_shards, start=weights, **options))
+    samples.unpersist()
+    return weights
+
+
 def train_ensemble(samples: DataFrame, n_models: int = 5, ratio: float = 0.4, eta: float = 0.01, mu: float = 0.0,
                    key: str = "patient_id", order_by: list[str] | None = None, seed: int = 7,
-                   n_shards: int = 1) -> DataFrame:
+                   n_shards: int = 1, rounds: int = 1) -> DataFrame:
     """One SGD model per bag: (model_id, feature_id, weight).
 
     Rows enter each of ``n_models`` bags independently with probability
     ``ratio``; every model trains on its own bag only, all models in the same
-    grouped pass.
+    grouped pass. With several ``rounds`` the shards of a model are averaged after each, as in
+    :func:`sgd_averaged`.
     """
     from medtrail.operators.sampling import bagging_samples
     bags = bagging_samples(samples, n_models, ratio, seed, key=key)
-    return sgd_logistic(bags, eta=eta, mu=mu, order_by=order_by, key=key, seed=seed,
-                        n_shards=n_shards, group_by=["model_id"])
+    options = dict(eta=eta, mu=mu, order_by=order_by, key=key, seed=seed, group_by=["model_id"])
+    return sgd_averaged(bags, rounds, n_shards, **options) if rounds > 1 else sgd_logistic(bags, n_shards=n_shards, **options)
 
 
 def _pairs(samples: DataFrame, key: str) -> DataFrame:

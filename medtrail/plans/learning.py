@@ -1,10 +1,10 @@
 """Learning jobs: SGD models and ensembles over SVMLight lines, classifiers and
 validation over mortality samples, and scoring of new patients.
 
-Lines of ``sample_lines`` are identified by (file name, row index) from the
-Parquet metadata, which fixes both their input order (the visit order of a
-sequential SGD pass) and their seeded draws, independently of how Spark
-splits the files.
+Lines of ``sample_lines`` are identified by their file's path below the table's folder and
+their row index, from the Parquet metadata. This fixes both their input order (the visit
+order of a sequential SGD pass) and their seeded draws, whatever folder the table lies in
+and however Spark splits its files.
 """
 
 from __future__ import annotations
@@ -38,7 +38,8 @@ FROM (SELECT string_split_regex(regexp_replace(line, '^\\s+|\\s+$', '', 'g'), '\
 def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """sample_lines parsed, with ``line_id`` and the input-order columns."""
     raw = read_table(spark, data_dir, "sample_lines").select(
-        "line", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+        "line", F.substring_index("_metadata.file_path", "/sample_lines.parquet", -1).alias("_file"),
+        F.col("_metadata.row_index").alias("_row"))
     keyed = raw.withColumn(LINE_KEY, F.concat_ws(":", "_file", F.col("_row").cast("string")))
     return parse_svmlight(keyed, "line")
 
@@ -53,27 +54,32 @@ def _split_lines(spark: SparkSession, data_dir: str, test: float = 0.2, seed: in
 
 
 def _train_store(spark: SparkSession, lines: DataFrame, path: str, eta: float, mu: float,
-                 seed: int, group_by: list[str] | None = None) -> DataFrame:
-    weights = linear.sgd_logistic(lines, eta=eta, mu=mu, order_by=LINE_ORDER, key=LINE_KEY, seed=seed,
-                                  group_by=group_by)
+                 seed: int, n_shards: int = 1, rounds: int = 1) -> DataFrame:
+    options = dict(eta=eta, mu=mu, order_by=LINE_ORDER, key=LINE_KEY, seed=seed)
+    weights = (linear.sgd_averaged(lines, rounds, n_shards, **options) if rounds > 1
+               else linear.sgd_logistic(lines, n_shards=n_shards, **options))
     save_models(weights, path)
     return load_models(spark, path)
 
 
 def train_sgd_model(spark: SparkSession, data_dir: str, out_dir: str | None = None, eta: float = 0.01,
-                    mu: float = 0.0, seed: int = SEED) -> DataFrame:
-    """One SGD pass over all lines; the stored model as (feature_id, weight)."""
+                    mu: float = 0.0, seed: int = SEED, n_shards: int = 1, rounds: int = 1) -> DataFrame:
+    """One SGD pass over all lines; the stored model as (feature_id, weight).
+
+    One shard is the plain sequential pass, in one task. For many lines take several shards
+    and about as many ``rounds``.
+    """
     base = output_dir(spark, out_dir, "sgd_model")
-    stored = _train_store(spark, parsed_lines(spark, data_dir), base + "/model", eta, mu, seed)
+    stored = _train_store(spark, parsed_lines(spark, data_dir), base + "/model", eta, mu, seed, n_shards, rounds)
     return stored.select("feature_id", "weight")
 
 
 def sgd_holdout_roc(spark: SparkSession, data_dir: str, out_dir: str | None = None, eta: float = 0.01,
-                    mu: float = 0.0, seed: int = SEED) -> DataFrame:
+                    mu: float = 0.0, seed: int = SEED, n_shards: int = 1, rounds: int = 1) -> DataFrame:
     """ROC curve of a stored SGD model on the seeded 20% test share of the lines."""
     base = output_dir(spark, out_dir, "sgd_holdout")
     split = _split_lines(spark, data_dir, seed=seed)
-    weights = _train_store(spark, split.filter("split = 'train'"), base + "/model", eta, mu, seed)
+    weights = _train_store(spark, split.filter("split = 'train'"), base + "/model", eta, mu, seed, n_shards, rounds)
     test = split.filter("split = 'test'")
     scored = linear.score_linear(test, weights, key=LINE_KEY).join(
         test.select(LINE_KEY, F.col("label").cast("int").alias("y")), LINE_KEY)
@@ -81,8 +87,9 @@ def sgd_holdout_roc(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def _bagged(spark: SparkSession, lines: DataFrame, path: str, n_models: int, ratio: float, eta: float,
-            mu: float, seed: int) -> DataFrame:
-    weights = linear.train_ensemble(lines, n_models, ratio, eta, mu, key=LINE_KEY, order_by=LINE_ORDER, seed=seed)
+            mu: float, seed: int, n_shards: int = 1, rounds: int = 1) -> DataFrame:
+    weights = linear.train_ensemble(lines, n_models, ratio, eta, mu, key=LINE_KEY, order_by=LINE_ORDER, seed=seed,
+                                    n_shards=n_shards, rounds=rounds)
     save_models(weights, path)
     return load_models(spark, path)
 
@@ -95,11 +102,12 @@ def train_bagged_ensemble(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def ensemble_holdout_roc(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_models: int = 5,
-                         ratio: float = 0.4, eta: float = 0.01, mu: float = 0.0, seed: int = SEED) -> DataFrame:
+                         ratio: float = 0.4, eta: float = 0.01, mu: float = 0.0, seed: int = SEED,
+                         n_shards: int = 1, rounds: int = 1) -> DataFrame:
     """ROC curve of the reloaded ensemble's mean probability on the test lines."""
     base = output_dir(spark, out_dir, "ensemble_holdout")
     split = _split_lines(spark, data_dir, seed=seed)
-    _bagged(spark, split.filter("split = 'train'"), base + "/models", n_models, ratio, eta, mu, seed)
+    _bagged(spark, split.filter("split = 'train'"), base + "/models", n_models, ratio, eta, mu, seed, n_shards, rounds)
     stored = load_models(spark, base + "/models")
     test = split.filter("split = 'test'")
     scored = linear.score_ensemble(test, stored, list(range(1, n_models + 1)), key=LINE_KEY).join(
