@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from medtrail.functions.expressions import uniform_draw
 from medtrail.llm.storage import stored
 
+# Tasks for each step over the combinations of mixing values, which are few against the documents.
+CELL_TASKS = 8
 # What a text is about, by its wording; the first match counts.
 TOPICS = (
     ("legal", r"(?i)licen[cs]e|copyright|warranty"),
@@ -53,7 +55,7 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], max_gain: float = 3.0,
         present = cells.select(column).distinct().join(wanted.groupBy(column).agg(F.sum("share").alias("share")), column, "left")
         whole = present.agg(F.sum("share")).first()[0] or 1.0
         goal = present.select(column, (F.coalesce("share", F.lit(0.0)) / whole * total).alias(goals[column]))
-        cells = stored(cells.join(goal, column), "cells")
+        cells = stored(cells.join(goal, column).coalesce(CELL_TASKS), "cells")
     cells, missed = cells.withColumn("gain", F.lit(1.0)), 0.0
     for _ in range(max_rounds):
         cells = cells.withColumns({"was": F.col("gain"), "missed": F.lit(0.0)})
@@ -63,7 +65,7 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], max_gain: float = 3.0,
             factor = cells.groupBy(column).agg(F.when(now > 0, F.max(goal) / now).otherwise(0.0).alias("factor"))
             off = F.when(F.col("factor") > 0, F.abs(F.col("factor") - 1)).otherwise(0.0)
             cells = stored(cells.join(factor.hint("merge"), column).withColumns({
-                "gain": F.least(F.col("gain") * F.col("factor"), F.lit(max_gain)), "missed": F.greatest("missed", off)}).drop("factor"), "cells")
+                "gain": F.least(F.col("gain") * F.col("factor"), F.lit(max_gain)), "missed": F.greatest("missed", off)}).drop("factor").coalesce(CELL_TASKS), "cells")
         moved, missed = cells.agg(F.max(F.abs(F.col("gain") - F.col("was")) / F.greatest("was", F.lit(1e-9))), F.max("missed")).first()
         cells, missed = cells.drop("was", "missed"), missed or 0.0
         if moved is None or moved < tolerance:
