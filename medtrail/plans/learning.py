@@ -18,7 +18,7 @@ from medtrail.plans.common import output_dir, tables
 from medtrail.plans.mortality import count_samples, mortality_count_samples
 from medtrail.session import read_table
 from medtrail.sources.files import parse_svmlight
-from medtrail.sources.sinks import export_predictions, load_models, save_models, write_svmlight
+from medtrail.sources.sinks import export_predictions, load_models, save_models, svmlight_line, write_svmlight
 from medtrail.streaming.risk_feedback import learn_from_stream, scored_lines
 
 LINE_KEY = "line_id"
@@ -225,6 +225,36 @@ def score_new_patients(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.schema("patient_id bigint, label int").option("header", True).csv(base + "/predictions")
 
 
+def patient_feature_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """(layout, patient_id, line): features as text whose lines can be traced to a patient.
+
+    Writes a folder of text files for each layout, in patient order: ``id_label`` for labelled
+    patients, and for new ones ``id`` and ``placeholder``, which has the label 1 in place of the
+    id and the same patient on the same line. Every folder is read back and must be whole.
+    """
+    events, mortality, feature_map, holdout = tables(
+        spark, data_dir, "patient_events", "mortality", "feature_map", "holdout_events")
+    base = output_dir(spark, out_dir, "patient_feature_files")
+    built = features.mixed_samples(events, mortality, feature_map)
+    new = (holdout.select("patient_id").distinct().join(_new_patient_rows(holdout, feature_map, built["maxima"]), "patient_id", "left")
+           .withColumn("features", F.coalesce("features", F.array().cast(built["samples"].schema["features"].dataType))))
+    none = F.lit(None).cast("int")
+    layouts = {"id_label": (built["samples"], svmlight_line("label", "features", 3, "id_label", label_as="double")),
+               "id": (new, svmlight_line(none, "features", 3, "id")),
+               "placeholder": (new, svmlight_line(none, "features", 6, "dummy"))}
+    for layout, (rows, line) in layouts.items():
+        rows.select("patient_id", line.alias("line")).write.mode("errorifexists").parquet(f"{base}/lines/layout={layout}")
+    stored = spark.read.schema("patient_id bigint, line string, layout string").parquet(base + "/lines")
+    for layout in layouts:
+        lines = stored.where(F.col("layout") == layout)
+        lines.orderBy("patient_id").select("line").write.mode("errorifexists").text(f"{base}/{layout}")
+        back = spark.read.text(f"{base}/{layout}")
+        if back.count() != lines.count():
+            raise ValueError(f"{layout} did not read back whole")
+    built["aggregated"].unpersist()
+    return stored.select("layout", "patient_id", "line")
+
+
 def similar_patients(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` labelled patients with the most similar records to each new patient, and whether they died."""
     events, mortality, feature_map, holdout = tables(

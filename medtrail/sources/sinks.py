@@ -17,14 +17,14 @@ LAYOUTS = ("id_label", "label", "id", "dummy")
 
 
 def svmlight_line(label: Column | str, features: Column | str, precision: int = 6, layout: str = "label",
-                  key: Column | str = "patient_id") -> Column:
+                  key: Column | str = "patient_id", label_as: str = "long") -> Column:
     """``label id:value ...`` with ids ascending and values rounded half up.
 
     ``layout`` is one of :data:`LAYOUTS`: with ``id_label`` and ``id`` the row's ``key``
     comes first, so that a line can be traced back to its patient; ``dummy`` writes the
     label 1 for rows whose outcome is unknown.
 
-    The label prints as an integer; each value is rounded to ``precision``
+    The label prints as an integer, or with ``label_as="double"`` as ``1.0``; each value is rounded to ``precision``
     places (``floor(x * 10^p + 0.5) / 10^p``) and printed with exactly that
     many decimals. A row without pairs prints as the label alone.
     """
@@ -36,7 +36,7 @@ def svmlight_line(label: Column | str, features: Column | str, precision: int =
     if layout not in LAYOUTS:
         raise ValueError(f"layout must be one of {LAYOUTS}, not {layout!r}")
     named = (F.col(key) if isinstance(key, str) else key).cast("string") if layout.startswith("id") else None
-    outcome = F.lit("1") if layout == "dummy" else label.cast("long").cast("string")
+    outcome = F.lit("1") if layout == "dummy" else label.cast(label_as).cast("string")
     head = {"id": named, "id_label": F.concat_ws(" ", named, outcome) if named is not None else None}.get(layout, outcome)
     return F.when(F.size(items) > 0, F.concat_ws(" ", head, F.array_join(items, " "))).otherwise(head)
 
