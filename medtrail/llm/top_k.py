@@ -2,14 +2,16 @@
 
 The coordinates are cut into slices, and each slice has its own list of partial scores.
 
-1. Every block of vectors reports its best few entries of each list, with their totals.
-   The k-th best of these totals is one that the answer must reach.
-2. A vector that reaches this total has at least its even share of it in some slice. This
-   share goes out with the queries, and the blocks report all entries above it.
-3. Vectors that can still reach the k-th best total, but of which a slice is unknown, are
-   scored in full.
-
-Queries meet the vectors block against block, so no task holds a whole table.
+1. Every block of vectors looks up the best few entries of each list and reports their best
+   totals. The k-th best of all these totals is one that the answer must reach.
+2. A vector that reaches this total has at least its even share of it in some slice. The
+   share goes out with the queries, and each block takes the entries above it.
+3. Entries that can still reach the total get their missing slices. A block reports no more
+   than its k best, and only those that do reach it.
+
+Queries meet the vectors block against block, so no task holds a whole table. The pruning
+happens where the blocks meet: phase 1 leaves k numbers for each query and block of vectors,
+and phases 2 and 3 little more than the answer.
 """
 
 from __future__ import annotations
@@ -25,7 +27,6 @@ from medtrail.llm.storage import stored
 from medtrail.session import python_workers_import
 
 BLOCK_ROWS, QUERY_ROWS = 2048, 512
-ENTRY = "query_id long, slice int, vec_id long, part double, total double, low double"
 
 
 def _codes(scale: int):
@@ -43,52 +44,56 @@ def _matrix(rows: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(rows.field("codes").to_pylist()), np.float64).reshape(len(rows), -1)
 
 
-def _entries(slices: int, choose: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]):
-    """For each pair of blocks, the entries of every slice's list that ``choose`` picks.
+def _meeting(slices: int, find: Callable[[pa.Array, np.ndarray, np.ndarray, list[np.ndarray]], pa.RecordBatch]):
+    """What ``find`` takes from each pair of blocks.
 
-    ``choose`` gets the partial scores (queries x vectors) and the queries' cutoffs, and
-    returns the indices of the entries to report.
+    It gets the queries, their ids, the ids of the vectors and for each slice the partial
+    scores (queries x vectors), in which a query's own row is minus infinity.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 queries, rows = (batch.column(c)[row].values for c in ("queries", "vectors"))
-                q, x = _matrix(queries), _matrix(rows)
                 q_ids, x_ids = (r.field("vec_id").to_numpy() for r in (queries, rows))
-                cutoffs = np.array(queries.field("cutoffs").to_pylist(), np.float64).reshape(len(q), -1)
+                lists = [a @ b.T for a, b in zip(*(np.array_split(_matrix(r), slices, 1) for r in (queries, rows)))]
                 own = q_ids[:, None] == x_ids[None, :]
-                lists = [a @ b.T for a, b in zip(np.array_split(q, slices, 1), np.array_split(x, slices, 1))]
-                total = np.sum(lists, axis=0)
-                for s, parts in enumerate(lists):
-                    low = np.where(own, np.inf, parts).min(axis=1)
+                for parts in lists:
                     parts[own] = -np.inf
-                    i, j = choose(parts, cutoffs[:, s] if cutoffs.shape[1] else cutoffs)
-                    known = np.isfinite(parts[i, j])
-                    i, j = i[known], j[known]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(q_ids[i]), pa.array(np.full(len(i), s, np.int32)), pa.array(x_ids[j]),
-                         pa.array(parts[i, j]), pa.array(total[i, j]), pa.array(low[i])],
-                        names=["query_id", "slice", "vec_id", "part", "total", "low"])
+                yield find(queries, q_ids, x_ids, lists)
     return run
 
 
-def _best(k: int):
-    def choose(parts: np.ndarray, _: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        n = min(k, parts.shape[1])
-        top = np.argpartition(-parts, n - 1, axis=1)[:, :n]
-        return np.repeat(np.arange(len(parts)), n), top.ravel()
-    return choose
-
-
-def _above(parts: np.ndarray, cutoffs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.nonzero(parts >= cutoffs[:, None])
-
-
-def _kth(rows: DataFrame, k: int, value: str) -> DataFrame:
-    """``query_id`` and the k-th largest ``value`` of each query that has so many."""
-    order = Window.partitionBy("query_id").orderBy(F.col(value).desc(), "vec_id")
-    return (rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
-            .where(F.col("place") == k).select("query_id", F.col(value).alias("reach")))
+def _best_totals(k: int):
+    """Phase 1: each query's ``k`` best totals among the heads of its lists, and the lowest part of each list."""
+    def find(_: pa.Array, q_ids: np.ndarray, x_ids: np.ndarray, lists: list[np.ndarray]) -> pa.RecordBatch:
+        n = min(k, len(x_ids))
+        heads = np.sort(np.hstack([np.argpartition(-parts, n - 1, axis=1)[:, :n] for parts in lists]), axis=1)
+        totals = sum(np.take_along_axis(parts, heads, 1) for parts in lists)
+        totals[:, 1:][heads[:, 1:] == heads[:, :-1]] = -np.inf  # listed in several slices
+        totals = -np.sort(-totals, axis=1)[:, :k]
+        lows = np.stack([np.where(np.isfinite(parts), parts, np.inf).min(axis=1) for parts in lists], axis=1)
+        return pa.RecordBatch.from_arrays([pa.array(q_ids), pa.array(list(totals)), pa.array(list(lows))], names=["query_id", "totals", "lows"])
+    return find
+
+
+def _winners(k: int):
+    """Phases 2 and 3: each query's ``k`` best vectors of the block among those that reach its total."""
+    def find(queries: pa.Array, q_ids: np.ndarray, x_ids: np.ndarray, lists: list[np.ndarray]) -> pa.RecordBatch:
+        cutoffs, reach = np.array(queries.field("cutoffs").to_pylist(), np.float64), queries.field("reach").to_numpy()
+        listed = np.any([parts >= cutoffs[:, s, None] for s, parts in enumerate(lists)], axis=0)
+        i, j = np.nonzero(listed)
+        # An unknown part is below its cutoff.
+        most = sum(np.maximum(parts[i, j], cutoffs[i, s]) for s, parts in enumerate(lists))
+        i, j = i[most >= reach[i]], j[most >= reach[i]]
+        scores = sum(parts[i, j] for parts in lists)
+        enough = np.isfinite(scores) & (scores >= reach[i])
+        i, j, scores = i[enough], j[enough], scores[enough]
+        order = np.lexsort((x_ids[j], -scores, i))
+        i, j, scores = i[order], j[order], scores[order]
+        first = np.arange(len(i)) - np.searchsorted(i, i) < k
+        return pa.RecordBatch.from_arrays([pa.array(q_ids[i[first]]), pa.array(x_ids[j[first]]), pa.array(scores[first])],
+                                          names=["query_id", "vec_id", "score"])
+    return find
 
 
 def top_inner_products(vectors: DataFrame, is_query: Column, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -116,48 +121,28 @@ def top_inner_products(vectors: DataFrame, is_query: Column, id_col: str = "vec_
                     .agg(F.collect_list(F.struct("vec_id", "codes")).alias("vectors")), "blocks")
     query_blocks = -(-max(1, asked.count()) // QUERY_ROWS)
 
-    def meet(queries: DataFrame, choose) -> DataFrame:
-        """Entries of all pairs of a query block and a vector block."""
-        grouped = queries.groupBy("width", place(query_blocks).alias("part")).agg(
-            F.collect_list(F.struct("vec_id", "codes", "cutoffs")).alias("queries"))
+    def meet(queries: DataFrame, find, schema: str) -> DataFrame:
+        """The findings of all pairs of a query block and a vector block."""
+        columns = [c for c in queries.columns if c != "width"]
+        grouped = queries.groupBy("width", place(query_blocks).alias("part")).agg(F.collect_list(F.struct(*columns)).alias("queries"))
         every_block = F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))
         sent = grouped.select("width", "queries", F.explode(every_block).alias("block"))
-        return sent.join(packed, ["width", "block"]).select("queries", "vectors").mapInArrow(_entries(slices, choose), ENTRY)
+        return sent.join(packed, ["width", "block"]).select("queries", "vectors").mapInArrow(_meeting(slices, find), schema)
 
     # Phase 1: a total to reach. Parts are counted from the lowest of their list, so none is negative.
-    first = stored(meet(asked.withColumn("cutoffs", F.array().cast("array<double>")), _best(k)), "best")
-    lows = stored(first.groupBy("query_id", "slice").agg(F.min("low").alias("base")), "lows")
-    reach = _kth(first.select("query_id", "vec_id", "total").distinct(), k, "total")
-
-    # Phase 2: everything above the even share, in any slice.
-    bases = lows.groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct("slice", "base"))).alias("bases"))
-    above = F.col("reach") - F.aggregate("bases", F.lit(0.0), lambda total, b: total + b["base"])
-    cuts = bases.join(reach, "query_id", "left").withColumn("share", F.coalesce(above / slices, F.lit(0.0)))
-    cuts = stored(cuts.select("query_id", "share", F.transform("bases", lambda b: b["base"] + F.col("share")).alias("cutoffs")), "cuts")
-    asked_again = asked.join(cuts.select(F.col("query_id").alias("vec_id"), "cutoffs"), "vec_id")
-    enough = (meet(asked_again, _above).join(lows, ["query_id", "slice"]).groupBy("query_id", "vec_id")
-              .agg(F.sum(F.col("part") - F.col("base")).alias("known"), F.sum("part").alias("score"),
-                   F.count("*").alias("slices")))
-    enough = stored(enough, "enough")
-
-    # Phase 3: an unknown slice holds less than the share; who can still win is scored in full.
-    hopeful = (enough.join(cuts.select("query_id", "share"), "query_id")
-               .join(_kth(enough, k, "known"), "query_id", "left")
-               .where(F.col("known") + F.col("share") * (slices - F.col("slices"))
-                      >= F.coalesce("reach", F.lit(0.0))))
-    whole = hopeful.where(F.col("slices") == slices).select("query_id", "vec_id", "score")
-    codes = coded.select("vec_id", "codes")
-    open_pairs = (hopeful.where(F.col("slices") < slices).select("query_id", "vec_id").join(codes, "vec_id")
-                  .join(codes.select(F.col("vec_id").alias("query_id"), F.col("codes").alias("query_codes")), "query_id"))
-    scored = whole.union(open_pairs.mapInArrow(_full_scores, "query_id long, vec_id long, score double"))
+    heads = stored(meet(asked, _best_totals(k), "query_id long, totals array<double>, lows array<double>"), "heads")
+    bases = heads.groupBy("query_id").agg(F.array(*[F.min(F.col("lows")[s]) for s in range(slices)]).alias("bases"))
+    best = Window.partitionBy("query_id").orderBy(F.col("total").desc())
+    reach = (heads.select("query_id", F.explode("totals").alias("total")).withColumn("place", F.row_number().over(best))
+             .where(F.col("place") <= k).groupBy("query_id").agg(F.min("total").alias("reach"), F.count("*").alias("n")))
+    reach = reach.select("query_id", F.when(F.col("n") == k, F.col("reach")).otherwise(float("-inf")).alias("reach"))
+
+    # Phases 2 and 3: the even share of that total above the bases, and all that reaches the total.
+    above = F.col("reach") - F.aggregate("bases", F.lit(0.0), lambda total, base: total + base)
+    share = F.when(F.col("reach") > float("-inf"), F.floor(above / slices).cast("double")).otherwise(0.0)
+    cuts = bases.join(reach, "query_id").withColumn("share", share).select(
+        F.col("query_id").alias("vec_id"), "reach", F.transform("bases", lambda base: base + F.col("share")).alias("cutoffs"))
+    scored = meet(asked.join(stored(cuts, "cuts"), "vec_id"), _winners(k), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return (scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", F.col("score").cast("long").alias("score")))
-
-
-def _full_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        scores = [float(np.frombuffer(a.as_buffer()) @ np.frombuffer(b.as_buffer()))
-                  for a, b in zip(batch.column("codes"), batch.column("query_codes"))]
-        yield pa.RecordBatch.from_arrays([batch.column("query_id"), batch.column("vec_id"), pa.array(scores, pa.float64())],
-                                         names=["query_id", "vec_id", "score"])
