@@ -4,7 +4,9 @@ Two lines are alike when one word added, removed or exchanged makes them equal.
 line is written with each of its words left out in turn; alike lines then have an equal
 variant, so a join on hashes of variants finds them. Writing all variants of all lines
 would cost a row per word, so a first pass keeps only lines that share half of their
-words, in place, with some other line; one edit always leaves a half untouched.
+words, in place, with some other line; one edit always leaves a half untouched. The hash of
+a line is the exclusive or of its words' hashes at their places, so running values give
+those of all its variants at once, and a very long line costs no more than its length.
 
 Everything is a built-in DataFrame operation.
 """
@@ -18,6 +20,7 @@ from medtrail.llm.storage import stored
 
 LINE = ["hash_a", "hash_b"]
 REST = 1 << 30
+RUN = 256  # words whose running values are built at a time
 
 
 def _half_keys(words: Column) -> Column:
@@ -47,17 +50,42 @@ def _one_edit_apart(a: Column, b: Column, out: Column) -> Column:
     return same_start & (rest == F.slice(b, next_word, F.lit(REST)))
 
 
+def _xor(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0).cast("long"), lambda total, x: total.bitwiseXOR(x))
+
+
+def _running_xor(values: Column) -> Column:
+    """For each of ``values``, the exclusive or of those before it.
+
+    Spark copies an array for each element added, so long ones are built from short runs.
+    """
+    start = F.array(F.lit(0).cast("long"))
+    grow = lambda run: F.aggregate(run, start, lambda done, x: F.array_append(done, F.element_at(done, -1).bitwiseXOR(x)))
+    runs = F.transform(F.sequence(F.lit(0), F.floor((F.size(values) - 1) / RUN).cast("int")),
+                       lambda i: F.slice(values, i * RUN + 1, F.lit(RUN)))
+    before = lambda run, base: F.transform(F.slice(grow(run), F.lit(1), F.size(run)), lambda x: x.bitwiseXOR(base))
+    return F.flatten(F.zip_with(runs, F.slice(grow(F.transform(runs, _xor)), F.lit(1), F.size(runs)), before))
+
+
+def _variants(near: DataFrame) -> DataFrame:
+    """``first``, ``out`` and ``variant``: hashes of each line whole (``out`` = -1) and without each word in turn."""
+    # Words after the one left out move up by one place.
+    here = F.transform("words", lambda word, i: F.xxhash64(word, i))
+    moved = F.transform("words", lambda word, i: F.xxhash64(word, i - 1))
+    lines = near.select("first", here.alias("here"), moved.alias("moved"))
+    lines = lines.select("first", _xor(F.col("here")).alias("whole"), _xor(F.col("moved")).alias("rest"), "moved",
+                         _running_xor(F.zip_with("here", "moved", lambda a, b: a.bitwiseXOR(b))).alias("change"))
+    without = F.zip_with("moved", "change", lambda word, change: F.col("rest").bitwiseXOR(word).bitwiseXOR(change))
+    lines = lines.select("first", F.posexplode(F.concat(F.array("whole"), without)).alias("out", "variant"))
+    return lines.withColumn("out", F.col("out") - 1)
+
+
 def _alike_earlier(near: DataFrame) -> DataFrame:
     """Hashes of those lines of ``near(first, words, hashes)`` that are alike to an earlier one."""
-    n = F.size("words")
-    lines = near.withColumn("out", F.explode(F.sequence(F.lit(-1), n - 1)))
-    left = F.concat(F.slice("words", F.lit(1), F.greatest(F.col("out"), F.lit(0))),
-                    F.slice("words", F.greatest(F.col("out"), F.lit(-1)) + 2, F.lit(REST)))
     # A whole line (out = -1) equals a longer line without one word; two lines of one
     # length equal each other without the word at the same place.
-    variants = lines.select("first", "out", F.xxhash64(left).alias("variant"))
     whole = F.col("out") == -1
-    cut = stored(variants, "variants")
+    cut = stored(_variants(near), "variants")
     exchanged = cut.where(~whole).groupBy("variant", "out").agg(F.min("first").alias("earlier"), F.count("*").alias("n"))
     pairs = cut.join(exchanged.where("n > 1"), ["variant", "out"]).select("first", "earlier", "out", F.lit(False).alias("turned"))
     wholes = cut.where(whole).groupBy("variant").agg(F.min("first").alias("earlier"))

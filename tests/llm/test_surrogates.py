@@ -39,6 +39,35 @@ def test_namesakes_stay_apart(spark):
     assert len(got) == 20 and len({name.split()[2] for name in got}) == 1
 
 
+def test_whole_names_go(spark):
+    texts = ["Mr Jean-Paul Sartre", "Mr John Fitzgerald Kennedy met John Kennedy", "Mr O'Brien's dog", "Dr Anna Smith", "Prof. Lee",
+             "Mr John Smith, JOHN SMITH", "Herr Prof. Dr. Karl von Stein", "Mrs J. Smith-Jones", "господин Пётр Орлов", "MRS SMITH"]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA)
+    got = [r.text for r in sorted(replace_personal_data(docs, "k").collect())]
+    forms = [r"Mr (\w+)-(\w+) (\w+)", r"Mr (\w+) (\w+) (\w+) met (\w+) (\w+)", r"Mr (\w+)'s dog", r"Dr (\w+) (\w+)", r"Prof\. (\w+)",
+             r"Mr (\w+) (\w+), ([A-Z]+) ([A-Z]+)", r"Herr Prof\. Dr\. (\w+) von (\w+)", r"Mrs ([A-Z])\. (\w+)-(\w+)",
+             r"господин ([А-Я][а-я]+) ([А-Я][а-я]+)", r"MRS ([A-Z]+)"]
+    found = [re.fullmatch(form, text) for form, text in zip(forms, got)]
+    assert all(found), got
+    assert not re.search("sartre|kennedy|brien|smith|lee|stein|jones|орлов", " ".join(got).lower())
+    kennedy, john = found[1], found[5]
+    assert kennedy[1] == kennedy[4] != kennedy[2] and kennedy[3] == kennedy[5]
+    assert (john[1].upper(), john[2].upper()) == (john[3], john[4])
+    assert found[3][2] == john[2] == found[7][2] and found[9][1] == john[4]
+
+
+def test_people_stay_apart_and_together(spark):
+    """Every pair of mentions has equal surrogates just when the names are equal."""
+    people = [(title, given, surname) for title in ("Mr", "Mrs") for given in ("Alex", "Kim", "Robin", "Sam")
+              for surname in ("Adler", "Berg", "O'Hara", "Stone-Hill")]
+    docs = spark.createDataFrame([(i, " ".join(p), "x") for i, p in enumerate(people * 2)], SCHEMA)
+    got = {r.doc_id: r.text for r in replace_personal_data(docs, "k").collect()}
+    for i, a in enumerate(people * 2):
+        for j, b in enumerate(people * 2):
+            assert (got[i] == got[j]) == (a == b)
+            assert (got[i].split()[2] == got[j].split()[2]) == (a[2] == b[2])
+
+
 def test_colliding_surrogates_are_drawn_again(spark):
     # A quarter of all values of this form: first draws must collide, with each other and with real values.
     values = spark.createDataFrame([("phone", f"({i:03d})") for i in range(0, 1000, 4)], "kind string, core string")
