@@ -6,9 +6,9 @@ shard weights are averaged (parameter mixing). One shard reproduces the plain
 sequential pass. L2 decay is kept as one running scale factor, so a step
 touches only the row's non-zero features.
 
-Scoring joins exploded feature pairs to the weight table on ``feature_id``
-and sums per row; the weight table is model-sized and Spark broadcasts it
-when its measured size allows.
+Scoring sums inside each row: models of up to ``SMALL_MODEL`` weights are read once and go
+whole to the tasks, so no features are shuffled. Larger ones are joined to the features on
+``feature_id``; both ways give the same scores.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +27,8 @@ from pyspark.sql import types as T
 from medtrail.functions.expressions import sigmoid, uniform_draw
 from medtrail.session import checkpointed, python_workers_import
 
+SMALL_MODEL = 2_000_000  # weights, about 40 MB
+
 
 class SgdPass:
     """One in-order SGD pass over rows as they arrive; only the weights are held."""
@@ -174,19 +178,45 @@ def _ordered_sum(products) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda acc, s: acc + F.coalesce(s["p"], F.lit(0.0)))
 
 
-def margins(samples: DataFrame, weights: DataFrame, key: str = "patient_id") -> DataFrame:
-    """(key, margin) = sum of weight * value over each row's pairs; 0 for empty rows."""
-    joined = _pairs(samples, key).join(weights.select("feature_id", "weight"), "feature_id", "left")
+def _sum_in_rows(model: pa.Table, model_ids: list[int]):
+    """The margins of Arrow batches (key, features) under each model, summed in feature-id order."""
+    model = model.filter(pc.is_valid(model["feature_id"]))
+    ids, place = np.unique(model["feature_id"].to_numpy(), return_inverse=True)
+    weights = np.zeros((len(model_ids), len(ids) + 1))  # the last column is for unknown features
+    of, weight = model["model_id"].to_numpy(), np.nan_to_num(model["weight"].to_numpy(), nan=0.0)
+    for m, model_id in enumerate(model_ids):
+        np.add.at(weights[m], place[of == model_id], weight[of == model_id])
+
+    def run(batches):
+        for batch in batches:
+            key, features = batch.columns
+            row = np.repeat(np.arange(len(key)), pc.fill_null(pc.list_value_length(features), 0).to_numpy(zero_copy_only=False))
+            pairs = features.flatten()
+            feature, value = (pc.struct_field(pairs, name) for name in ("feature_id", "value"))
+            known = pc.and_(pc.is_valid(feature), pc.is_valid(value)).to_numpy(zero_copy_only=False)
+            row, feature, value = row[known], feature.filter(pa.array(known)).to_numpy(), value.filter(pa.array(known)).to_numpy()
+            order = np.lexsort((feature, row))
+            row, feature, value = row[order], feature[order], value[order]
+            at = np.searchsorted(ids, feature)
+            at[at < len(ids)] = np.where(ids[at[at < len(ids)]] == feature[at < len(ids)], at[at < len(ids)], len(ids))
+            sums = [np.bincount(row, w[at] * value, len(key)) for w in weights]
+            yield pa.RecordBatch.from_arrays([key, pa.array(list(np.stack(sums, 1)), pa.list_(pa.float64()))], names=["key", "margins"])
+    return run
+
+
+def _margins(samples: DataFrame, weights: DataFrame, model_ids: list[int], key: str) -> DataFrame:
+    """(key, margins): for each of ``model_ids`` the sum of weight * value over the row's pairs, 0 for empty rows."""
+    weights = weights.select("model_id", "feature_id", F.col("weight").cast("double").alias("weight"))
+    model = weights.limit(SMALL_MODEL + 1).toArrow()
+    if model.num_rows <= SMALL_MODEL:
+        python_workers_import(samples.sparkSession)
+        rows = samples.select(F.col(key).alias("key"), "features")
+        key_type = samples.schema[key].dataType.simpleString()
+        return rows.mapInArrow(_sum_in_rows(model, model_ids), f"key {key_type}, margins array<double>").withColumnRenamed("key", key)
+    joined = _pairs(samples, key).join(weights, "feature_id", "left")
     per_row = joined.groupBy(key).agg(F.array_sort(F.collect_list(F.struct(
-        F.col("feature_id"), (F.col("weight") * F.col("value")).alias("p")))).alias("_prods"))
-    return per_row.select(key, _ordered_sum(F.col("_prods")).alias("margin"))
-
-
-def score_linear(samples: DataFrame, weights: DataFrame, key: str = "patient_id") -> DataFrame:
-    """(key, margin, probability, label): label 1 only when probability > 0.5."""
-    m = margins(samples, weights, key)
-    return m.select(key, "margin", sigmoid("margin").alias("probability"),
-                    (sigmoid("margin") > 0.5).cast("int").alias("label"))
+        F.col("model_id"), F.col("feature_id"), (F.col("weight") * F.col("value")).alias("p")))).alias("_prods"))
+    return per_row.select(key, F.array(*[_ordered_sum(F.filter("_prods", _member(m))) for m in model_ids]).alias("margins"))
 
 
 def _member(model_id: int):
@@ -195,20 +225,19 @@ def _member(model_id: int):
     return keep
 
 
+def score_linear(samples: DataFrame, weights: DataFrame, key: str = "patient_id") -> DataFrame:
+    """(key, margin, probability, label): label 1 only when probability > 0.5. ``key`` is unique."""
+    m = _margins(samples, weights.withColumn("model_id", F.lit(0)), [0], key).select(key, F.col("margins")[0].alias("margin"))
+    return m.select(key, "margin", sigmoid("margin").alias("probability"),
+                    (sigmoid("margin") > 0.5).cast("int").alias("label"))
+
+
 def score_ensemble(samples: DataFrame, weights: DataFrame, model_ids: list[int], key: str = "patient_id") -> DataFrame:
-    """(key, score, label): the mean of the members' probabilities, label 1 when > 0.5.
+    """(key, score, label): the mean of the members' probabilities, label 1 when > 0.5. ``key`` is unique.
 
-    One join of the row's pairs with all members' weights and one grouping per
-    row; each member's margin is then an ordered sum over its own products. A
-    member without any weight on a row's features contributes p = 0.5.
+    A member without any weight on a row's features contributes p = 0.5.
     """
-    joined = _pairs(samples, key).join(weights.select("model_id", "feature_id", "weight"), "feature_id", "left")
-    per_row = joined.groupBy(key).agg(F.array_sort(F.collect_list(F.struct(
-        F.col("model_id"), F.col("feature_id"), (F.col("weight") * F.col("value")).alias("p")))).alias("_prods"))
     ids = sorted(int(m) for m in model_ids)
-    probs = [sigmoid(_ordered_sum(F.filter("_prods", _member(m)))) for m in ids]
-    score = probs[0]
-    for p in probs[1:]:
-        score = score + p
-    score = score / F.lit(float(len(ids)))
-    return per_row.select(key, score.alias("score"), (score > 0.5).cast("int").alias("label"))
+    total = F.aggregate("margins", F.lit(0.0), lambda total, margin: total + sigmoid(margin))
+    return _margins(samples, weights, ids, key).select(key, (total / F.lit(float(len(ids)))).alias("score")).select(
+        key, "score", (F.col("score") > 0.5).cast("int").alias("label"))

@@ -3,8 +3,8 @@
 Sparse rows become ``pyspark.ml`` vectors without a Python UDF: each row is
 written as the vector's JSON form and parsed back with a vector-typed
 schema. Dense arrays are built with higher-order functions over a map of the
-row's pairs. Scaling uses ``pyspark.ml``; PCA aggregates a d x d covariance to
-the driver, so feed it vocabularies of at most a few thousand features.
+row's pairs. Scaling uses ``pyspark.ml``. PCA multiplies the data with small blocks of
+vectors and never forms the covariance, so wide vocabularies are fine.
 """
 
 from __future__ import annotations
@@ -12,17 +12,17 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 
 from pyspark.ml.feature import StandardScaler
-from pyspark.ml.stat import Correlation, Summarizer
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from medtrail.operators.features import build_vocabulary, encode_features, sparse_rows
+from medtrail.operators.matrix import matrix_multiply
 from medtrail.session import python_workers_import
 
 
@@ -95,33 +95,63 @@ def standardize(rows: DataFrame, size: int, features: str = "features") -> DataF
     return scaled.select("patient_id", vector_to_array("zv").alias("z"))
 
 
+def covariance_times(rows: DataFrame, block: np.ndarray, n: int, column: str = "z") -> np.ndarray:
+    """The sample covariance of the ``n`` centred rows times ``block`` (d x b), in one pass.
+
+    Each task sums its own rows, Spark adds up the tasks' sums, and d x b numbers reach the driver.
+    """
+    d, b = block.shape
+
+    def run(batches):
+        total = np.zeros((d, b))
+        for batch in batches:
+            x = batch.column(0).flatten().to_numpy().reshape(-1, d)
+            total += x.T @ (x @ block)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(d, dtype=np.int32)), *map(pa.array, total.T.copy())],
+                                         names=["at", *(f"c{j}" for j in range(b))])
+
+    python_workers_import(rows.sparkSession)
+    parts = rows.select(column).mapInArrow(run, ", ".join(["at int", *(f"c{j} double" for j in range(b))]))
+    sums = parts.groupBy("at").agg(*[F.sum(f"c{j}").alias(f"c{j}") for j in range(b)]).toArrow()
+    out = np.zeros((d, b))
+    out[sums["at"].to_numpy()] = np.stack([sums[f"c{j}"].to_numpy() for j in range(b)], axis=1)
+    return out / max(1, n - 1)
+
+
+def principal_components(rows: DataFrame, width: int, k: int, n: int, column: str = "z", tolerance: float = 1e-7) -> np.ndarray:
+    """The top ``k`` unit eigenvectors (d x k) of the covariance of ``n`` centred rows, largest eigenvalue first.
+
+    Block Lanczos: every pass over the data widens the searched space by the image of the last
+    block. It ends when each component is an eigenvector up to ``tolerance`` times its
+    eigenvalue, or when the space is complete.
+    """
+    block = np.linalg.qr(np.random.default_rng(7).standard_normal((width, min(width, k + 10))))[0]
+    basis = images = np.zeros((width, 0))
+    while True:
+        image = covariance_times(rows, block, n, column)
+        basis, images = np.hstack([basis, block]), np.hstack([images, image])
+        small = basis.T @ images
+        values, mix = np.linalg.eigh((small + small.T) / 2)
+        values, mix = values[::-1][:k], mix[:, ::-1][:, :k]
+        components = basis @ mix
+        residuals = np.linalg.norm(images @ mix - components * values, axis=0)
+        if np.all(residuals <= tolerance * np.maximum(values, 1e-9 * max(values[0], 0.0))) or basis.shape[1] == width:
+            return components
+        size = np.linalg.norm(image)
+        for _ in range(2):  # once more, against rounding
+            image = image - basis @ (basis.T @ image)
+        directions, lengths, _ = np.linalg.svd(image, full_matrices=False)
+        block = directions[:, lengths > 1e-12 * size][:, :width - basis.shape[1]]
+        if not block.shape[1]:
+            return components
+
+
 def pca_project(z_rows: DataFrame, k: int = 10, column: str = "z") -> DataFrame:
     """(patient_id, pc): dot products with the top ``k`` principal components.
 
-    The sample covariance is assembled from two JVM aggregations (column
-    deviations from ``Summarizer`` and the Pearson correlation matrix, a
-    single tree aggregate of the d x d Gramian); its eigenvectors come from
-    numpy on the driver, largest eigenvalue first, and the projection runs over
-    Arrow batches with the d x k components in the closure. The input is
-    already centred (z-scores), so the products are the principal-component
-    scores.
+    The input is already centred (z-scores), so the products are the principal-component scores.
     """
     width = len(z_rows.select(column).first()[0])
-    k = max(1, min(k, width))
-    vec, _ = fit_input(z_rows.select("patient_id", column, array_to_vector(column).alias("v")))
-    std = np.asarray(vec.select(Summarizer.std(F.col("v")).alias("s")).first()["s"].toArray())
-    corr = np.asarray(Correlation.corr(vec, "v").first()[0].toArray())
-    corr = np.where(np.isfinite(corr), corr, 0.0)
-    cov = corr * np.outer(std, std)
-    values, vectors_ = np.linalg.eigh(cov)
-    components = vectors_[:, np.argsort(values)[::-1][:k]]
-
-    def project(batches):
-        for pdf in batches:
-            x = np.vstack([np.asarray(a, dtype=np.float64) for a in pdf[column]]) if len(pdf) else \
-                np.zeros((0, width))
-            yield pd.DataFrame({"patient_id": pdf["patient_id"], "pc": list(x @ components)})
-
-    python_workers_import(vec.sparkSession)
-    key_type = vec.schema["patient_id"].dataType.simpleString()
-    return vec.select("patient_id", column).mapInPandas(project, f"patient_id {key_type}, pc array<double>")
+    rows, n = fit_input(z_rows.select("patient_id", column))
+    components = principal_components(rows, width, max(1, min(k, width)), n, column)
+    return matrix_multiply(rows, components, column, out="pc")

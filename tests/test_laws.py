@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from medtrail.operators import cluster, ordering, sampling
+from medtrail.operators import cluster, linear, ordering, sampling, vectors
 from medtrail.plans import clustering as C
 from medtrail.plans import learning as L
 from medtrail.plans import mortality as M
@@ -180,3 +180,28 @@ def test_decision_tree_labels(spark, sf001):
     r = got.agg(F.avg((F.col("label") == F.col("y")).cast("double")).alias("acc"),
                 F.avg("y").alias("pos")).first()
     assert r.acc >= max(r.pos, 1 - r.pos) - 0.02
+
+
+def test_components_of_a_flat_spectrum(spark):
+    """Against a full decomposition, where eigenvalues lie close together and some features repeat."""
+    x = np.random.default_rng(5).standard_normal((400, 120))
+    x[:, 100:] = x[:, :20]
+    x -= x.mean(axis=0)
+    rows = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(x)], "patient_id long, z array<double>").repartition(3)
+    got = np.array([r.pc for r in vectors.pca_project(rows, 6).collect()])
+    want = np.sort(np.linalg.eigvalsh(np.cov(x.T)))[::-1][:6]
+    assert np.allclose(np.cov(got.T), np.diag(want), rtol=1e-6, atol=1e-6 * want[0])
+
+
+def test_large_models_score_alike(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    pairs = lambda: sorted({int(j): float(rng.standard_normal()) for j in rng.integers(0, 60, 30)}.items())
+    samples = spark.createDataFrame([(i, pairs()) for i in range(50)] + [(50, []), (51, None), (52, [(3, None), (999, 1.0)])],
+                                    "patient_id long, features array<struct<feature_id: int, value: double>>")
+    weights = spark.createDataFrame([(m, j, float(rng.standard_normal())) for m in (1, 2) for j in range(m, 50)],
+                                    "model_id int, feature_id int, weight double")
+    score = lambda: (sorted(linear.score_ensemble(samples, weights, [1, 2, 3]).collect()),
+                     sorted(linear.score_linear(samples, weights.where("model_id = 1")).collect()))
+    small = score()
+    monkeypatch.setattr(linear, "SMALL_MODEL", 10)
+    assert score() == small and len(small[0]) == 53
