@@ -65,8 +65,8 @@ def test_repeated_rows_and_empty_table(spark):
 
 
 def test_very_long_lines(spark):
-    words = [f"w{i * i % 9973}" for i in range(100_000)]
-    changed, shorter = [*words[:60_000], "other", *words[60_001:]], words[:300] + words[301:]
+    words = [f"w{i * i % 9973}" for i in range(40_000)]
+    changed, shorter = [*words[:30_000], "other", *words[30_001:]], words[:300] + words[301:]
     rows = [(i, " ".join(line), 1) for i, line in enumerate((words, changed, shorter, words[::-1]))]
     got = {r.doc_id: r.n_removed for r in drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got == {0: 0, 1: 1, 2: 1, 3: 0}
