@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medtrail.operators import classify, cohorts, features, linear, metrics, sampling
+from medtrail.operators.explain import explain_model
 from medtrail.operators.similar import similar_rows
 from medtrail.plans.common import output_dir, tables
 from medtrail.plans.mortality import count_samples, mortality_count_samples
@@ -313,3 +314,10 @@ def holdout_accuracy(spark: SparkSession, data_dir: str, test: float = 0.2, seed
     majority = max(m["tp"] + m["fn"], m["tn"] + m["fp"]) / n if n else None
     return spark.createDataFrame([(int(n), m["accuracy"], majority)],
                                  "test_rows bigint, accuracy double, majority_share double")
+
+
+def explain_mortality_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each event code shifts the odds of death, by a logistic regression over all patients."""
+    events, mortality = tables(spark, data_dir, "patient_events", "mortality")
+    built = features.count_samples(events, mortality)
+    return explain_model(built["samples"], built["vocabulary"], events)
