@@ -9,7 +9,9 @@ The coordinates are cut into slices, and each slice has its own list of partial
 3. Entries that can still reach the total get their missing slices. A block reports no more
    than its k best, and only those that do reach it.
 
-Queries meet the vectors block against block, so no task holds a whole table. The pruning
+Queries meet the vectors block against block, so no task holds a whole table. All joins are
+merge joins: stored blocks can be tens of times smaller on disk than in memory, so Spark would
+take them for small tables and send them whole through the driver. The pruning
 happens where the blocks meet: phase 1 leaves k numbers for each query and block of vectors,
 and phases 2 and 3 little more than the answer.
 """
@@ -127,7 +129,7 @@ def top_inner_products(vectors: DataFrame, is_query: Column, id_col: str = "vec_
         grouped = queries.groupBy("width", place(query_blocks).alias("part")).agg(F.collect_list(F.struct(*columns)).alias("queries"))
         every_block = F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))
         sent = grouped.select("width", "queries", F.explode(every_block).alias("block"))
-        return sent.join(packed, ["width", "block"]).select("queries", "vectors").mapInArrow(_meeting(slices, find), schema)
+        return sent.join(packed.hint("merge"), ["width", "block"]).select("queries", "vectors").mapInArrow(_meeting(slices, find), schema)
 
     # Phase 1: a total to reach. Parts are counted from the lowest of their list, so none is negative.
     heads = stored(meet(asked, _best_totals(k), "query_id long, totals array<double>, lows array<double>"), "heads")
@@ -140,9 +142,9 @@ def top_inner_products(vectors: DataFrame, is_query: Column, id_col: str = "vec_
     # Phases 2 and 3: the even share of that total above the bases, and all that reaches the total.
     above = F.col("reach") - F.aggregate("bases", F.lit(0.0), lambda total, base: total + base)
     share = F.when(F.col("reach") > float("-inf"), F.floor(above / slices).cast("double")).otherwise(0.0)
-    cuts = bases.join(reach, "query_id").withColumn("share", share).select(
+    cuts = bases.join(reach.hint("merge"), "query_id").withColumn("share", share).select(
         F.col("query_id").alias("vec_id"), "reach", F.transform("bases", lambda base: base + F.col("share")).alias("cutoffs"))
-    scored = meet(asked.join(stored(cuts, "cuts"), "vec_id"), _winners(k), "query_id long, vec_id long, score double")
+    scored = meet(asked.join(stored(cuts, "cuts").hint("merge"), "vec_id"), _winners(k), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return (scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", F.col("score").cast("long").alias("score")))

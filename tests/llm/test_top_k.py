@@ -40,3 +40,12 @@ def test_few_and_no_vectors(spark):
     got = top_inner_products(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 10 == 0)
     assert sorted(map(tuple, got.collect())) == brute_force(rows, 5)
     assert top_inner_products(spark.createDataFrame([], SCHEMA), F.col("vec_id") % 10 == 0).count() == 0
+
+
+def test_no_table_goes_whole_through_the_driver(spark, capsys):
+    rows = [(i, [0.5, i / 100], "x") for i in range(100)]
+    got = top_inner_products(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 10 == 0)
+    assert got.count() == 50
+    got.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
