@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from medtrail.operators import classify, cluster, linear, phenotype
+from medtrail.operators import classify, cluster, linear, phenotype, vectors
 from medtrail.plans import learning
 from medtrail.sources import clinical, files, sinks
 
@@ -85,3 +85,31 @@ def test_factorisation_over_many_partitions_matches_numpy(spark):
     w = np.tile([0.5, 0.25], (40, 1))
     w = w * (data @ h.T) / (w @ (h @ h.T) + EPSILON)
     assert np.allclose(wtv, w.T @ data) and np.allclose(wtw, w.T @ w)
+
+
+def test_factorisation_matches_numpy_and_rarely_writes_rows(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    data = rng.random((30, 5))
+    points = spark.createDataFrame([(i, [float(x) for x in r]) for i, r in enumerate(data)], "patient_id bigint, row array<double>")
+    written = []
+    update = cluster.update_w_with_products
+    monkeypatch.setattr(cluster, "STORE_EVERY", 4)
+    monkeypatch.setattr(cluster, "update_w_with_products", lambda *a, **b: (written.append(b.get("keep_rows", True)), update(*a, **b))[1])
+    w, h, errors = cluster.nmf(points, 2, max_iter=10, tol=0.0)
+    w = np.array([r.w for r in w.orderBy("patient_id").collect()])
+    assert len(errors) == 10 and errors == sorted(errors, reverse=True)
+    assert errors[-1] == pytest.approx(0.5 * np.sum((data - w @ h) ** 2), rel=1e-9)
+    assert written == [False, False, False, True] * 2 + [False, False, True]  # the last one is the result
+
+
+def test_wide_rows_get_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "CELLS_PER_FIT_PARTITION", 100)
+    rows = spark.range(20).select(F.col("id").alias("patient_id"), F.array_repeat(F.lit(1.0), 50).alias("z"))
+    assert vectors.fit_input(rows, width=50)[0].rdd.getNumPartitions() == 10
+
+
+def test_dense_rows_from_pairs(spark):
+    rows = [(1, [(3, 2.0), (0, 1.0)]), (2, []), (3, [(4, None), (9, 5.0)])]
+    table = spark.createDataFrame(rows, "patient_id long, features array<struct<feature_id: int, value: double>>")
+    got = {r[0]: r[1] for r in table.select("patient_id", vectors.dense_array("features", 5)).collect()}
+    assert got == {1: [1.0, 0, 0, 2.0, 0], 2: [0.0] * 5, 3: [0.0] * 5}
