@@ -161,19 +161,25 @@ def kfold_cv(samples: DataFrame, k: int = 5, c: float = 1.0, shuffle: bool = Fal
 
 def shuffle_split_cv(samples: DataFrame, n_splits: int = 5, test: float = 0.2, c: float = 1.0,
                      seed: int = 7) -> DataFrame:
-    """(repeats, test_rows, mean_accuracy, mean_auc) over seeded random hold-outs."""
-    assigned, n_test = shuffle_split_assign(samples, n_splits, test, seed)
-    assigned = assigned.cache()
-    width = feature_width(samples)
+    """(repeats, test_rows, mean_accuracy, mean_auc) over seeded random hold-outs.
+
+    Each sample's vector is built and cached once, with the repeats that test it.
+    """
+    assigned, n_test = shuffle_split_assign(samples.select("patient_id"), n_splits, test, seed)
+    tested = assigned.groupBy("patient_id").agg(
+        F.collect_set(F.when(F.col("split") == "test", F.col("repeat"))).alias("tested"))
+    rows, n = fit_input(_vectors(samples, feature_width(samples)).join(tested, "patient_id"))
     accs, aucs = [], []
     for r in range(n_splits):
-        rep = assigned.filter(F.col("repeat") == r)
-        te, tr = rep.filter(F.col("split") == "test"), rep.filter(F.col("split") == "train")
-        m = classification_metrics(_score_pairs(logistic_regression(tr, te, c, width), te)).first()
+        in_test = F.array_contains("tested", r)
+        model = _fit_lr(rows.filter(~in_test), n - n_test, c)
+        scored = model.transform(rows.filter(in_test)).select(
+            "label", (vector_to_array("probability")[1] > 0.5).cast("int").alias("prediction"))
+        m = classification_metrics(scored).first()
         accs.append(m["accuracy"])
         if m["auc"] is not None:
             aucs.append(m["auc"])
-    assigned.unpersist()
+    rows.unpersist()
     return samples.sparkSession.createDataFrame(
         [(n_splits, n_test, sum(accs) / len(accs), sum(aucs) / len(aucs) if aucs else None)],
         "repeats int, test_rows bigint, mean_accuracy double, mean_auc double")

@@ -113,3 +113,12 @@ def test_dense_rows_from_pairs(spark):
     table = spark.createDataFrame(rows, "patient_id long, features array<struct<feature_id: int, value: double>>")
     got = {r[0]: r[1] for r in table.select("patient_id", vectors.dense_array("features", 5)).collect()}
     assert got == {1: [1.0, 0, 0, 2.0, 0], 2: [0.0] * 5, 3: [0.0] * 5}
+
+
+def test_repeated_hold_outs_share_their_vectors(spark, monkeypatch):
+    built = []
+    vectors_of = classify._vectors
+    monkeypatch.setattr(classify, "_vectors", lambda *a: (built.append(a), vectors_of(*a))[1])
+    rows = [(i, i % 2, [(i % 2, 1.0)]) for i in range(40)]
+    got = classify.shuffle_split_cv(spark.createDataFrame(rows, SAMPLE), 3).first()
+    assert (got.repeats, got.test_rows, got.mean_accuracy, len(built)) == (3, 8, 1.0, 1)
