@@ -58,3 +58,16 @@ def test_many_small_blocks_and_odd_rows(spark, monkeypatch):
           usual + [(902, [(3, 1.0)]), (903, [(3, 1.0), (4, 1.0)])], 6)
     assert not [r for r in got if r.patient_id == 901]
     assert similar.similar_rows(table, spark.createDataFrame([], ROWS)).count() == 0
+
+
+def test_lists_stay_short_and_copies_do_not_fill_them(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    kinds = [[(int(f), float(rng.choice([0.5, 1.0, 2.0]))) for f in sorted(rng.choice(30, 3, replace=False))] for _ in range(100)]
+    rows = [(i, kinds[i % 100]) for i in range(3000)]
+    monkeypatch.setattr(similar, "LIST_ROWS", 40)
+    monkeypatch.setattr(similar, "BLOCK_ROWS", 40)
+    table = spark.createDataFrame(rows, ROWS)
+    lists = similar._lists(similar._different_rows(similar._unit_rows(table, "patient_id"), 6)).collect()
+    assert max(len(r.searched) for r in lists) <= 40 and sum(len(r.searched) for r in lists) == sum(map(len, kinds))
+    asked = [(9000 + i, kinds[i][:2]) for i in range(20)]
+    check(similar.similar_rows(spark.createDataFrame(asked, ROWS), table, 6).collect(), asked, rows, 6)
